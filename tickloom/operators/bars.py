@@ -85,8 +85,13 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     The local values are what a later repair needs: a late trade only rescans
     its own minute, and the absolute values follow from the prefix sum over bars.
     """
+    return absolute_cvd(_minute_offsets(minute_locals(trades)))
+
+
+def minute_locals(trades: DataFrame) -> DataFrame:
+    """Price OHLCV and local CVD OHLC (``l_*``) per symbol and minute, without offsets."""
     order = trade_order()
-    local = (
+    return (
         _minute_running_delta(trades)
         .groupBy("symbol", "minute_ts")
         .agg(
@@ -101,7 +106,6 @@ def minute_bars(trades: DataFrame) -> DataFrame:
             F.max_by("run", order).alias("l_close"),
         )
     )
-    return absolute_cvd(_minute_offsets(local))
 
 
 def absolute_cvd(with_offset: DataFrame) -> DataFrame:

@@ -93,3 +93,15 @@ def last_n_rows(series: DataFrame, probes: DataFrame, keys: list[str], probe_id:
     return (rows.join(wants, [*keys, "_bin"])
             .where(F.col("_k").between(F.col("_lo"), F.col("_hi")))
             .select(probe_id, *keys, time_col, *value_cols))
+
+
+def range_semi_join(rows: DataFrame, ranges: DataFrame, keys: list[str], time_col: str,
+                    lo_col: str, hi_col: str, width: int = DAY_MS) -> DataFrame:
+    """Rows whose time lies in at least one range of the same keys (each row once)."""
+    binned = explode_bins(ranges.select(*keys, lo_col, hi_col), F.col(lo_col), F.col(hi_col),
+                          width, "_bin").withColumnRenamed(lo_col, "_lo").withColumnRenamed(hi_col, "_hi")
+    tagged = rows.withColumn("_bin", F.floor(F.col(time_col) / F.lit(width)).cast("bigint"))
+    cond = [tagged[k] == binned[k] for k in keys] + [
+        tagged["_bin"] == binned["_bin"],
+        tagged[time_col] >= binned["_lo"], tagged[time_col] <= binned["_hi"]]
+    return tagged.join(binned, cond, "left_semi").drop("_bin")
