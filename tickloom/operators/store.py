@@ -42,55 +42,82 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+PRECEDENCE_FIELDS = ["src_tier", "src_name", "src_seq", "src_sub"]
+
+
+def precedence(tier: int, name: Column | None = None, seq: Column | None = None,
+               sub: Column | None = None) -> list[Column]:
+    """Source precedence columns: tier, then name, sequence and sub-sequence (greatest wins)."""
+    return [F.lit(int(tier)).alias("src_tier"),
+            (name if name is not None else F.lit("")).cast("string").alias("src_name"),
+            (seq if seq is not None else F.lit(0)).cast("bigint").alias("src_seq"),
+            (sub if sub is not None else F.lit(0)).cast("bigint").alias("src_sub")]
+
+
+def _prec_struct() -> Column:
+    return F.struct(*[F.col(c) for c in PRECEDENCE_FIELDS])
+
+
 class TradeStore:
     """Stored trades as Parquet partitioned by symbol and UTC trade date, files sorted
-    by trade order so row-group statistics prune time ranges inside a partition."""
+    by trade order so row-group statistics prune time ranges inside a partition.
+
+    Each row keeps the precedence of the source that wrote it, so an upsert
+    compares incoming copies with the stored one: replaying batches, in any
+    order or twice, leaves the same table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def create(self, trades: DataFrame) -> "TradeStore":
-        (with_trade_date(trades.select(*TRADE_COLUMNS))
-         .repartition("symbol", "trade_date")
+        rows = trades.select(*TRADE_COLUMNS, *precedence(0))
+        self._write(with_trade_date(rows))
+        return self
+
+    def _write(self, rows: DataFrame) -> None:
+        (rows.repartition("symbol", "trade_date")
          .sortWithinPartitions("symbol", "trade_date", "ts_ms", "trade_id")
          .write.mode("overwrite").partitionBy("symbol", "trade_date").parquet(self.path))
-        return self
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*TRADE_COLUMNS)
 
-    def read_with_date(self) -> DataFrame:
+    def read_all(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def upsert(self, incoming: DataFrame, precedence: Column | None = None) -> dict:
+    def upsert(self, incoming: DataFrame) -> dict:
         """Insert or replace ``incoming`` trades by (symbol, trade_id).
 
-        Among incoming copies of one key the greatest ``precedence`` wins; an
-        incoming row always replaces the stored one. Only partitions holding an
-        incoming trade, or the old copy of a replaced trade, are rewritten.
-        Returns the touched minutes and a small report.
+        ``incoming`` carries the precedence columns (see :func:`precedence`);
+        the greatest precedence among incoming copies and the stored row wins.
+        Only partitions holding a winning incoming trade, or the old copy of a
+        replaced trade, are rewritten. Returns the touched minutes and the
+        number of input rows.
         """
-        if precedence is None:
-            precedence = F.lit(0)
-        inc = keep_last(incoming.withColumn("_prec", precedence), TRADE_KEY, F.col("_prec"))
-        inc = materialize(with_trade_date(inc.select(*TRADE_COLUMNS)))
-        stored = self.read_with_date()
+        cols = [*TRADE_COLUMNS, *PRECEDENCE_FIELDS]
+        inc = keep_last(incoming.select(*cols), TRADE_KEY, _prec_struct())
+        inc = materialize(with_trade_date(inc))
+        stored = self.read_all().select(*cols, "trade_date")
         keys = inc.select(*TRADE_KEY)
-        replaced = stored.join(keys, TRADE_KEY, "left_semi")
-        touched = (inc.select("symbol", "trade_date")
+        current = stored.join(keys, TRADE_KEY, "left_semi")
+        winners = keep_last(
+            current.withColumn("_new", F.lit(False)).unionByName(inc.withColumn("_new", F.lit(True))),
+            TRADE_KEY, F.struct(_prec_struct(), F.col("_new")))
+        winners = materialize(winners)
+        changed = winners.where(F.col("_new"))
+        replaced = current.join(changed.select(*TRADE_KEY), TRADE_KEY, "left_semi")
+        touched = (changed.select("symbol", "trade_date")
                    .unionByName(replaced.select("symbol", "trade_date")).distinct())
         kept = (stored.join(touched, ["symbol", "trade_date"], "left_semi")
-                .join(keys, TRADE_KEY, "left_anti"))
-        merged = materialize(kept.select(*TRADE_COLUMNS, "trade_date")
-                             .unionByName(inc.select(*TRADE_COLUMNS, "trade_date")))
+                .join(changed.select(*TRADE_KEY), TRADE_KEY, "left_anti"))
+        merged = materialize(kept.unionByName(changed.select(*cols, "trade_date")))
         minutes = materialize(
-            inc.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts"))
+            changed.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts"))
             .unionByName(replaced.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts")))
             .distinct())
-        (merged.repartition("symbol", "trade_date")
-         .sortWithinPartitions("symbol", "trade_date", "ts_ms", "trade_id")
-         .write.mode("overwrite").partitionBy("symbol", "trade_date").parquet(self.path))
+        self._write(merged)
         return {"input_rows": incoming.count(), "touched_minutes": minutes}
 
 

@@ -165,9 +165,17 @@ def kline_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_kline_csv(spark, path)
 
 
-def _archive_precedence() -> F.Column:
-    return F.struct(F.lit(TIER_ARCHIVE).alias("tier"), F.col("archive").alias("name"),
-                    F.col("line_no").cast("bigint").alias("seq"))
+def archive_incoming(lines: DataFrame) -> DataFrame:
+    """Archive trades with their precedence: the archive name sorting last wins,
+    then the later line."""
+    t = L.archive_trades(lines)
+    return t.select(*TRADE_COLUMNS, *S.precedence(TIER_ARCHIVE, F.col("archive"), F.col("line_no")))
+
+
+def page_incoming(pages: DataFrame) -> DataFrame:
+    """Page trades with their precedence (above archives; later page wins)."""
+    t = L.page_trades(pages)
+    return t.select(*TRADE_COLUMNS, *S.precedence(TIER_PAGE, None, F.col("page_no"), F.col("page_id")))
 
 
 def _store_from(spark: SparkSession, data_dir: str, label: str) -> S.TradeStore:
@@ -183,8 +191,7 @@ def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     apply_job_conf(spark)
     store = _store_from(spark, data_dir, "upsert-trades")
-    incoming = L.archive_trades(read_table(spark, data_dir, "trade_archive"))
-    store.upsert(incoming, _archive_precedence())
+    store.upsert(archive_incoming(read_table(spark, data_dir, "trade_archive")))
     return store.read()
 
 
@@ -219,8 +226,7 @@ def rebuild_range(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     store = _store_from(spark, data_dir, "rebuild")
     bars0 = S.materialize(S.full_bar_table(store.read()))
-    report = store.upsert(L.archive_trades(read_table(spark, data_dir, "trade_archive")),
-                          _archive_precedence())
+    report = store.upsert(archive_incoming(read_table(spark, data_dir, "trade_archive")))
     repaired = S.repair_bars(bars0, store.read(), report["touched_minutes"])
     return repaired.select("symbol", "minute_ts", *B.PRICE_AGGS,
                            *[F.col(f"cvd_{k}") for k in B.CVD_AGGS])
@@ -252,16 +258,9 @@ def backfill_into(store: S.TradeStore, bars0: DataFrame, archive_lines: DataFram
     A page copy replaces an archive copy, which replaces a stored row. Returns
     the repaired bar table and the CVD carry.
     """
-    arch = L.archive_trades(archive_lines).select(
-        *TRADE_COLUMNS, F.struct(F.lit(TIER_ARCHIVE).alias("tier"), F.col("archive").alias("name"),
-                                 F.col("line_no").cast("bigint").alias("seq"),
-                                 F.lit(0).cast("bigint").alias("sub")).alias("_prec"))
-    page = L.page_trades(pages).select(
-        *TRADE_COLUMNS, F.struct(F.lit(TIER_PAGE).alias("tier"), F.lit("").alias("name"),
-                                 F.col("page_no").cast("bigint").alias("seq"),
-                                 F.col("page_id").cast("bigint").alias("sub")).alias("_prec"))
-    landed = landed_in_requests(arch.unionByName(page), backfill_requests(requests))
-    report = store.upsert(landed, F.col("_prec"))
+    landed_all = archive_incoming(archive_lines).unionByName(page_incoming(pages))
+    landed = landed_in_requests(landed_all, backfill_requests(requests))
+    report = store.upsert(landed)
     trades = store.read()
     repaired = S.materialize(S.repair_bars(bars0, trades, report["touched_minutes"]))
     return repaired, S.carry_from_bars(repaired, trades)
