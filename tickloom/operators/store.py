@@ -99,7 +99,10 @@ class TradeStore:
         cols = [*TRADE_COLUMNS, *PRECEDENCE_FIELDS]
         inc = keep_last(incoming.select(*cols), TRADE_KEY, _prec_struct())
         inc = materialize(with_trade_date(inc))
-        stored = self.read_all().select(*cols, "trade_date")
+        # The distinct symbols of a load are a short list; filtering on the
+        # partition column prunes the store to those symbols' folders.
+        symbols = sorted(r[0] for r in inc.select("symbol").distinct().collect())
+        stored = self.read_all().where(F.col("symbol").isin(symbols)).select(*cols, "trade_date")
         keys = inc.select(*TRADE_KEY)
         current = stored.join(keys, TRADE_KEY, "left_semi")
         winners = keep_last(
@@ -118,7 +121,7 @@ class TradeStore:
             .unionByName(replaced.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts")))
             .distinct())
         self._write(merged)
-        return {"input_rows": incoming.count(), "touched_minutes": minutes}
+        return {"input_rows": incoming.count(), "touched_minutes": minutes, "symbols": symbols}
 
 
 def _price_and_locals(trades: DataFrame) -> DataFrame:
