@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.session import checkpoint_root
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW = 13  # words that make a passage; a shorter item is one passage
-GRAM = 5  # words hashed together
+GRAM = 6  # words hashed together
 BROADCAST_ROWS = 1_000_000  # fingerprints sent to every executor at most: 16 MB
 
 
@@ -25,51 +25,66 @@ def words_of(text: str | Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     plain = F.length(text) == F.octet_length(text)
     lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
-def _slices(values: str, length: int, make) -> Column:
-    """``make`` of every run of ``length`` neighbours in an array; none if it is shorter."""
-    starts = F.sequence(F.lit(1), F.size(values) - length + 1)
-    return F.when(F.size(values) >= length, F.transform(starts, lambda i: make(F.slice(values, i, length))))
+def _over_neighbours(rows: DataFrame, column: str, length: int, join) -> DataFrame:
+    """Replaces each element of an array by one value for it and the ``length`` - 1 after it.
+
+    Neighbours are joined pairwise over doubling distances. The last elements cover fewer
+    neighbours, which only adds values. Every step reads the column twice, so that Spark
+    keeps the steps apart instead of nesting one inside the other.
+    """
+    span = 1
+    while span < length:
+        step = min(span, length - span)
+        rows = rows.withColumn(column, F.zip_with(column, F.slice(column, step + 1, F.size(column)), join))
+        span += step
+    return rows
+
+
+def _each(values: Column, name: str) -> Column:
+    """A row per value, or one null. A plain ``explode`` would first filter out empty arrays
+    and compute the whole array for that once more, inner arrays once per element."""
+    return F.explode_outer(values).alias(name)
 
 
 def _grams(rows: DataFrame, gram: int) -> DataFrame:
     """Adds ``grams``: the hash of every ``gram`` neighbouring words."""
-    return (rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-            .withColumn("grams", _slices("hashes", gram, lambda x: F.xxhash64(x))).drop("hashes"))
+    return _over_neighbours(rows.withColumn("grams", F.transform("words", lambda w: F.xxhash64(w))), "grams", gram,
+                            lambda a, b: F.xxhash64(a, b))
 
 
-def _fingerprints(rows: DataFrame, gram: int, span: int) -> DataFrame:
-    """The distinct fingerprints that guarantee a hit for every shared span of words."""
-    least = _slices("grams", span - gram + 1, F.array_min)
-    return (_grams(rows, gram).select("id", least.alias("least"))
-            .select("id", F.explode(F.array_distinct("least")).alias("print")))
+def _fingerprints(rows: DataFrame, span: int) -> DataFrame:
+    """``id, n_words, prints``: the fingerprints that guarantee a hit for every shared span of words."""
+    gram = min(GRAM, span)
+    least = _over_neighbours(_grams(rows, gram), "grams", span - gram + 1, lambda a, b: F.least(a, b))
+    return least.select("id", F.size("words").cast("long").alias("n_words"), F.array_distinct("grams").alias("prints"))
 
 
-def _occurrences(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
+def _occurrences(docs: DataFrame, prints: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """``id, start, length, items``: the item windows of at least ``span`` words in each document."""
-    gram = min(GRAM, span)
-    known = _fingerprints(items.withColumnRenamed("item", "id"), gram, span).select("print").distinct().checkpoint()
+    known = _fingerprints(items.withColumnRenamed("item", "id"), span)
+    known = known.select(F.explode("prints").alias("print")).distinct().checkpoint()
     known = F.broadcast(known) if known.count() <= BROADCAST_ROWS else known
-    hits = (_fingerprints(docs.select("id", words_of("text").alias("words")), gram, span)
+    hits = (prints.select("id", _each("prints", "print")).where("print is not null")
             .join(known, "print", "left_semi").groupBy("id").agg(F.collect_set("print").alias("prints")))
     windows = items.select(F.col("item"), F.least(F.size("words"), F.lit(WINDOW)).alias("length"), "words")
-    windows = (windows.select("item", "length", F.explode(F.transform(
+    windows = (windows.select("item", "length", _each(F.transform(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
-        lambda i: F.array_join(F.slice("words", i, F.col("length")), " "))).alias("passage"))
+        lambda i: F.array_join(F.slice("words", i, F.col("length")), " ")), "passage"))
         .groupBy("length", "passage").agg(F.collect_set("item").alias("items")).checkpoint())
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # at most WINDOW numbers
 
-    near = _grams(docs.join(hits, "id").select("id", "prints", words_of("text").alias("words")), gram)
+    near = _grams(docs.join(hits, "id").select("id", "prints", words_of("text").alias("words")), min(GRAM, span))
     at = F.filter(F.sequence(F.lit(1), F.size("grams")), lambda i: F.array_contains("prints", F.get("grams", i - 1)))
     near = near.select("id", "words", at.alias("at"))
     found = None
     for length in lengths:
-        first = F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i - length + gram, i))))
+        first = F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i - length + min(GRAM, span), i))))
         first = F.filter(first, lambda s: (s >= 1) & (s <= F.size("words") - length + 1))
-        part = near.select("id", F.explode(F.transform(first, lambda s: F.struct(
-            s.alias("start"), F.array_join(F.slice("words", s, length), " ").alias("passage")))).alias("w"))
+        part = near.select("id", _each(F.transform(first, lambda s: F.struct(
+            s.alias("start"), F.array_join(F.slice("words", s, length), " ").alias("passage"))), "w"))
         part = part.select("id", "w.start", F.lit(length).alias("length"), "w.passage")
         found = part if found is None else found.unionByName(part)
     if found is None:
@@ -96,9 +111,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     items = (items.select(F.col(f"`{item_column}`").cast("string").alias("item"), words_of(f"`{item_text}`").alias("words"))
              .where(F.size("words") > 0).checkpoint())
     shortest = items.where(F.size("words") < WINDOW).agg(F.min(F.size("words"))).first()[0]
-    found = _occurrences(docs, items.where(F.size("words") >= WINDOW), WINDOW)
+    words = docs.select("id", words_of("text").alias("words"))
+    prints = _fingerprints(words, WINDOW).checkpoint()
+    found = _occurrences(docs, prints, items.where(F.size("words") >= WINDOW), WINDOW)
     if shortest:
-        found = found.unionByName(_occurrences(docs, items.where(F.size("words") < WINDOW), shortest))
+        found = found.unionByName(_occurrences(
+            docs, _fingerprints(words, shortest), items.where(F.size("words") < WINDOW), shortest))
     found = found.checkpoint()
 
     listed = found.select("id", F.explode("items").alias("item")).groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
@@ -111,7 +129,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
              .groupBy("id").agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"),
                                 F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return (docs.select("id", F.size(words_of("text")).cast("long").alias("n_words"))
+    return (prints.select("id", "n_words")
             .join(spans.join(listed, "id", "left"), "id", "left")
             .select("id", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -85,8 +85,8 @@ def row_groups(offsets: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (maximal run without ASCII white space, A-Z lower-cased) and
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (maximal run without ASCII white space, A-Z lower-cased if asked) and
     each row's offsets in them. Words end with their row."""
     blank = SPACE[data]
     begins = ~blank
@@ -97,17 +97,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[:-1] &= blank[1:]
     ends[edge[edge > 0] - 1] = ~blank[edge[edge > 0] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Substrings(LOWER[data]).hash(start, end), np.searchsorted(start, offsets)
+    return Substrings(LOWER[data] if lower else data).hash(start, end), np.searchsorted(start, offsets)
 
 
-def hashed_words(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+def hashed_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Iterator[np.ndarray]:
     """The word hashes of each row, in order. Long rows are cut at white space and
     read piece by piece, so working arrays stay small whatever a text's length."""
     data, offsets = text_buffer(column)
     for first, last in row_groups(offsets):
         lo, hi = offsets[first], offsets[last]
         if hi - lo <= 2 * PIECE:
-            words, ends = word_hashes(data[lo:hi], offsets[first:last + 1] - lo)
+            words, ends = word_hashes(data[lo:hi], offsets[first:last + 1] - lo, lower)
             for i in range(last - first):
                 yield words[ends[i]:ends[i + 1]]
             continue
@@ -117,7 +117,7 @@ def hashed_words(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
             while cut < hi and not SPACE[data[cut]]:
                 blank = np.flatnonzero(SPACE[data[cut:cut + PIECE]])
                 cut = min(hi, cut + (int(blank[0]) if len(blank) else PIECE))
-            parts.append(word_hashes(data[lo:cut], np.array([0, cut - lo]))[0])
+            parts.append(word_hashes(data[lo:cut], np.array([0, cut - lo]), lower)[0])
             lo = cut
         yield np.concatenate(parts)
 
