@@ -144,8 +144,8 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     lower = None
     for n, level in enumerate(reversed(levels), start=1):
         n1, n2, n3, n4 = (F.count_if(F.col("seen") == k) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cuts = [F.coalesce(k - (k + 1) * y * b / a, F.lit(0.5 * k)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        y = F.try_divide(n1, n1 + 2 * n2)
+        cuts = [F.coalesce(k - (k + 1) * y * F.try_divide(b, a), F.lit(0.5 * k)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         cuts = level.groupBy("fold").agg(*(F.greatest(F.lit(0.1 * k), F.least(F.lit(0.95 * k), c)).alias(f"d{k}")
                                            for k, c in enumerate(cuts, start=1)))
         cut = F.when(F.col("seen") == 0, 0.0).when(F.col("seen") == 1, F.col("d1")).when(F.col("seen") == 2, F.col("d2")).otherwise(F.col("d3"))
