@@ -13,6 +13,10 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
+# All characters that count as white space in raw input.
+WHITE_SPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+               + "".join(map(chr, range(0x2000, 0x200B))))
+
 # Interval units accepted after the number: none or m = minutes, h = hours, d = days.
 INTERVAL_UNITS_MS = {"": MINUTE_MS, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
 
@@ -29,9 +33,14 @@ def bucket_start(ts, interval) -> Column:
     return ts - F.pmod(ts, iv)
 
 
+def stripped(c) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def norm_symbol(c) -> Column:
     """Trimmed, upper-cased symbol; null stays null."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(stripped(c))
 
 
 def interval_ms(c) -> Column:
@@ -40,7 +49,7 @@ def interval_ms(c) -> Column:
     The text is trimmed and lower-cased and must be ``N``, ``Nm``, ``Nh`` or ``Nd``
     with N a positive integer; bare N means minutes, so ``1M`` is one minute.
     """
-    text = F.lower(F.trim(_col(c)))
+    text = F.lower(stripped(c))
     pattern = r"^([0-9]+)([mhd]?)$"
     number = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast("bigint"))
     unit = F.regexp_extract(text, pattern, 2)
@@ -57,7 +66,7 @@ def signed_delta(qty="qty", is_buyer_maker="is_buyer_maker") -> Column:
 
 def flag_true(c) -> Column:
     """Text flag coercion: true only for ``true`` in any case (trimmed) or ``1``."""
-    text = F.lower(F.trim(_col(c).cast("string")))
+    text = F.lower(stripped(_col(c).cast("string")))
     return F.coalesce(text.isin("true", "1"), F.lit(False))
 
 

@@ -77,7 +77,7 @@ def exhaustion_trends(bars: DataFrame, key: str = "symbol", horizon: int = HORIZ
     d = (fx.withColumn("idx", F.row_number().over(w) - 1)
          .withColumn("_chg", F.when(change != 0, change)))
     d = d.withColumn("_first_dir", F.first("_chg", ignorenulls=True).over(
-        Window.partitionBy(key)))
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     setv = (F.when(F.col("up") & ~F.col("down"), F.lit(1))
             .when(F.col("down") & ~F.col("up"), F.lit(-1)))
     flip = F.when(~F.col("up") & ~F.col("down"), 1).otherwise(0)

@@ -88,16 +88,17 @@ def archive_trades(lines: DataFrame, start_ms: int | None = None,
     Fields are located through the archive's own header, so column order and
     alias spelling may differ between archives. The flag is true only for
     ``true`` (any case) or ``1``. Optional inclusive bounds filter ``ts_ms``.
+    Blank lines are skipped; fields that a line breaks off before are null.
     """
     heads = archive_headers(lines).where(F.col("status") == "ok")
     pos = {c: F.array_position(F.col("names"), c).cast("int") for c in REQUIRED_TRADE_COLUMNS}
     heads = heads.select("archive", "symbol", *[p.alias(f"_p_{c}") for c, p in pos.items()])
-    data = lines.where(F.col("line_no") > 0).select("archive", "line_no",
+    data = lines.where((F.col("line_no") > 0) & (F.trim("line") != "")).select("archive", "line_no",
                                                     F.split("line", ",").alias("f"))
     joined = data.join(heads, "archive")
 
     def field(c: str) -> Column:
-        return F.trim(F.element_at(F.col("f"), F.col(f"_p_{c}")))
+        return F.trim(F.try_element_at(F.col("f"), F.col(f"_p_{c}")))
 
     out = joined.select(
         "archive", "line_no", "symbol",
@@ -173,13 +174,13 @@ def kline_rows(lines: DataFrame) -> DataFrame:
     """
     f = F.split("line", ",")
     parts = lines.select("archive", "line_no", f.alias("f"))
-    first = F.trim(F.element_at("f", 1))
+    first = F.trim(F.try_element_at("f", F.lit(1)))
     ok = (F.size("f") >= 12) & first.rlike(INTEGER_TEXT)
     cols = []
     for i, name in enumerate(KLINE_FIELDS, start=1):
-        text = F.trim(F.element_at("f", i))
+        text = F.trim(F.try_element_at("f", F.lit(i)))
         if name == "ignore":
-            cols.append(F.element_at("f", i).alias(name))
+            cols.append(F.try_element_at("f", F.lit(i)).alias(name))
         elif name in KLINE_LONGS:
             cols.append(text.try_cast("bigint").alias(name))
         else:
@@ -192,7 +193,7 @@ def kline_rows(lines: DataFrame) -> DataFrame:
 def kline_archive_report(lines: DataFrame) -> DataFrame:
     """Per kline archive: symbol, month, status (ok, header_only, corrupt) and row count."""
     f = F.split("line", ",")
-    first = F.trim(F.element_at(f, 1))
+    first = F.trim(F.try_element_at(f, F.lit(1)))
     is_row = (F.size(f) >= 12) & first.rlike(INTEGER_TEXT)
     agg = lines.groupBy("archive").agg(
         F.count(F.when(is_row, True)).cast("bigint").alias("n_rows"),
