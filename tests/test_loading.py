@@ -1,4 +1,8 @@
+import base64
+import io
 import os
+import zipfile
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -16,30 +20,117 @@ def _rows(df, cols):
 
 def test_rebuild_equals_full_rebuild(spark, sf001):
     got = J.rebuild_range(spark, sf001)
-    store = S.TradeStore(spark, os.path.join(new_work_dir(spark, "t"), "trades")).create(
-        read_trades(spark, sf001))
-    store.upsert(J.archive_incoming(read_table(spark, sf001, "trade_archive")))
-    full = B.minute_bars(store.read()).select(
+    full = B.minute_bars(J.upsert_trades(spark, sf001)).select(
         "symbol", "minute_ts", *B.PRICE_AGGS, *[F.col(f"cvd_{k}") for k in B.CVD_AGGS])
     assert _rows(got, got.columns) == _rows(full, got.columns)
 
 
 def test_upsert_is_idempotent_and_archive_wins(spark, sf0001):
-    store = S.TradeStore(spark, os.path.join(new_work_dir(spark, "t"), "trades")).create(
-        read_trades(spark, sf0001))
+    store = S.TradeStore(read_trades(spark, sf0001), os.path.join(new_work_dir(spark, "t"), "trades"))
     inc = J.archive_incoming(read_table(spark, sf0001, "trade_archive"))
-    store.upsert(inc)
+    count = store.upsert(inc, 1)
+    assert count == inc.count() == store.loads().first().n_rows
     once = _rows(store.read(), TRADE_COLUMNS)
-    store.upsert(inc)
+    store.upsert(inc, 1)
     assert _rows(store.read(), TRADE_COLUMNS) == once
+    store.upsert(inc, 2)
+    assert _rows(store.read(), TRADE_COLUMNS) == once and store.changes.read(2).isEmpty()
     arch = L.archive_trades(read_table(spark, sf0001, "trade_archive"))
     last = S.keep_last(arch, ["symbol", "trade_id"], F.struct("archive", "line_no"))
     stored = {(r.symbol, r.trade_id): r for r in store.read().collect()}
     for r in last.collect():
         s = stored[(r.symbol, r.trade_id)]
         assert (s.price, s.qty, s.ts_ms, s.is_buyer_maker) == (r.price, r.qty, r.ts_ms, r.is_buyer_maker)
-    keys = [(r.symbol, r.trade_id) for r in store.read().collect()]
-    assert len(keys) == len(set(keys))
+    assert len(stored) == len(once)
+
+
+TRADES = "symbol string, trade_id long, price double, qty double, ts_ms long, is_buyer_maker boolean"
+DAY = 86_400_000
+
+
+def _check_bars(bars):
+    """Bars and carry equal those built anew from the stored trades."""
+    full = B.minute_bars(bars.store.read())
+    cols = ["symbol", "minute_ts", *B.PRICE_AGGS, *(f"cvd_{k}" for k in B.CVD_AGGS)]
+    assert _rows(bars.read(), cols) == _rows(full, cols) != []
+    carry = ["symbol", "last_cvd", "last_ts_ms"]
+    assert _rows(bars.carry(), carry) == _rows(B.cvd_state(bars.store.read()), carry)
+
+
+def test_moved_trade_leaves_no_copy(spark):
+    base = spark.createDataFrame([("A", 1, 10.0, 1.0, 5, False), ("A", 2, 11.0, 2.0, DAY, True), ("A", 3, 12.0, 4.0, 3 * DAY, False),
+                                  ("B", 2, 1.0, 1.0, 7, False)], TRADES)
+    work = new_work_dir(spark, "t")
+    bars = S.BarTable(S.TradeStore(base, f"{work}/trades"), f"{work}/bars").create()
+    _check_bars(bars)
+    moved = spark.createDataFrame([("A", 2, 11.0, 2.0, 2 * DAY, True)], TRADES).select("*", *S.precedence(1))
+    assert bars.load(moved, 1) == 1
+    assert [r.ts_ms for r in bars.store.read().where("symbol = 'A'").orderBy("trade_id").collect()] == [5, 2 * DAY, 3 * DAY]
+    _check_bars(bars)
+    older = spark.createDataFrame([("A", 2, 9.0, 9.0, DAY, True), (None, 2, 9.0, 9.0, DAY, True)], TRADES).select("*", *S.precedence(0))
+    bars.load(older, 2)  # a source of lower precedence changes nothing
+    bars.load(older.limit(0), 3)
+    assert bars.store.changes.read(2).isEmpty() and bars.store.read().count() == 4
+    _check_bars(bars)
+
+
+def _zip(*members: bytes) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for k, member in enumerate(members):
+            archive.writestr(f"{k}.csv", member)
+    return out.getvalue()
+
+
+def test_zip_files_are_loaded_and_damaged_ones_reported(spark):
+    # made-up files for the test: good, corrected, cut in half, without members, empty, a column short
+    head = b"aggTradeId,price,qty,firstTradeId,lastTradeId,timestamp,isBuyerMaker\r\n"
+    good = _zip(head + b"1,10,1,1,1,60000,True\r\n2,11,1,1,1,120000,no\r\n3,11,1,1,1,1200", b"a note")
+    files = [good, _zip(head + b"2,12,3,1,1,%d,1\n" % DAY), good[:len(good) // 2], _zip(), _zip(b""), _zip(b"aggTradeId,price\n1,2\n")]
+    files = spark.createDataFrame([(k, f"aaa-aggTrades-2025-02-0{k + 1}.zip", k, base64.b64encode(x).decode()) for k, x in enumerate(files)],
+                                  "file_id long, name string, landed_ms long, content string")
+    work = new_work_dir(spark, "t")
+    base = spark.createDataFrame([("AAA", 1, 9.0, 9.0, 60000, False), ("AAA", 7, 9.0, 9.0, 60000, False)], TRADES)
+    bars = S.BarTable(S.TradeStore(base, f"{work}/trades"), f"{work}/bars").create()
+    J.load_files(bars, files, 1, f"{work}/report")
+    assert _rows(bars.store.read(), TRADE_COLUMNS) == [
+        ("AAA", 1, 10.0, 1.0, 60000, True), ("AAA", 2, 12.0, 3.0, DAY, True), ("AAA", 7, 9.0, 9.0, 60000, False)]
+    _check_bars(bars)
+    report = _rows(spark.read.parquet(f"{work}/report"), ["file_id", "status", "n_trades", "n_skipped"])
+    assert report == [(0, "ok", 2, 1), (1, "ok", 1, 0), (2, "unreadable", 0, 0), (3, "unreadable", 0, 0),
+                      (4, "unreadable", 0, 0), (5, "missing_column", 0, 0)]
+
+
+def test_unusable_archives_are_set_aside(spark, sf0001):
+    lines, path = read_table(spark, sf0001, "trade_archive"), os.path.join(new_work_dir(spark, "t"), "quarantine")
+    J.quarantine_archives(lines, path)
+    bad = {r.archive for r in J.normalize_trades(spark, sf0001).collect() if r.status != "ok"}
+    assert bad and {r.archive for r in spark.read.parquet(path).collect()} == bad
+
+
+def test_missing_days_brute_force(spark, sf0001):
+    held, landed = {}, {}
+    for r in read_trades(spark, sf0001).collect():
+        held.setdefault(r.symbol, set()).add(r.ts_ms // DAY)
+    files = read_table(spark, sf0001, "trade_files")
+    for trades in (L.archive_trades(read_table(spark, sf0001, "trade_archive")), L.page_trades(read_table(spark, sf0001, "trade_pages")),
+                   L.file_trades(files, L.zipped_lines(files)).where("whole")):
+        for r in trades.collect():
+            landed.setdefault((r.symbol, r.ts_ms // DAY), set()).add(r.trade_id)
+    want = sorted((s, date(1970, 1, 1) + timedelta(d), len(landed.get((s, d), ())))
+                  for s, days in held.items() for d in range(min(days), max(days)) if d not in days)
+    assert want and _rows(J.missing_days(spark, sf0001), ["symbol", "day", "n_landed"]) == want
+
+
+def test_backfill_loads_requested_ranges_only(spark, sf0001):
+    asked = [r for r in J.backfill_requests(read_table(spark, sf0001, "range_requests")).collect()]
+    want = {(r.symbol, r.trade_id): tuple(r) for r in read_trades(spark, sf0001).collect()}
+    for landed, order in ((L.archive_trades(read_table(spark, sf0001, "trade_archive")), ("archive", "line_no")),
+                          (L.page_trades(read_table(spark, sf0001, "trade_pages")), ("page_no", "page_id"))):
+        for r in landed.orderBy(*order).collect():
+            if any(q.symbol == r.symbol and q.start_ms <= r.ts_ms <= (q.end_ms or r.ts_ms) for q in asked):
+                want[r.symbol, r.trade_id] = tuple(r[c] for c in TRADE_COLUMNS)
+    assert _rows(J.backfill_trades(spark, sf0001), TRADE_COLUMNS) == sorted(want.values())
 
 
 def test_kline_csv_round_trip(spark, data_root):

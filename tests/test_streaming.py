@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import bars as B
 from tickloom.operators import store as S
+from tickloom.plans.request_jobs import accepted_subscriptions, serve_candles, serve_cvd, valid_requests
 from tickloom.session import new_work_dir
 from tickloom.sources import landed as L
 from tickloom.sources.tables import TRADE_COLUMNS, read_table, read_trades
@@ -29,22 +30,48 @@ def test_live_ingest_equals_batch(spark, sf0001):
 
 def test_live_ingest_survives_restart(spark, sf0001):
     work = new_work_dir(spark, "restart")
-    store = S.TradeStore(spark, os.path.join(work, "trades")).create(read_trades(spark, sf0001))
-    bars = live.BarTable(spark, os.path.join(work, "bars"))
-    bars.write(S.full_bar_table(store.read()))
     msgs = read_table(spark, sf0001, "market_messages")
     cut = msgs.agg(F.percentile_approx("msg_id", 0.5)).collect()[0][0]
-    landed = os.path.join(work, "landed")
-    ck = os.path.join(work, "checkpoint")
+    landed, ck = os.path.join(work, "landed"), os.path.join(work, "checkpoint")
+    bars = S.BarTable(S.TradeStore(read_trades(spark, sf0001), f"{work}/trades"), f"{work}/bars").create()
     live.stage_messages(msgs.where(F.col("msg_id") <= cut), landed, 2)
-    live.run_live_ingest(spark, store, bars, landed, ck)
+    live.run_live_ingest(bars, landed, ck)
     live.stage_messages(msgs.where(F.col("msg_id") > cut), landed, 2)
-    live.run_live_ingest(spark, store, bars, landed, ck)
+    bars = S.BarTable(S.TradeStore(read_trades(spark, sf0001), f"{work}/trades"), f"{work}/bars")
+    live.run_live_ingest(bars, landed, ck)
     want = _batch_final(spark, sf0001)
-    assert _rows(store.read(), TRADE_COLUMNS) == _rows(want, TRADE_COLUMNS)
-    full = B.minute_bars(store.read())
+    assert _rows(bars.store.read(), TRADE_COLUMNS) == _rows(want, TRADE_COLUMNS)
+    full = B.minute_bars(bars.store.read())
     cols = ["symbol", "minute_ts", *B.PRICE_AGGS, "cvd_open", "cvd_high", "cvd_low", "cvd_close"]
     assert _rows(bars.read(), cols) == _rows(full, cols)
+    carry = {r.symbol: r for r in bars.carry().collect()}
+    for r in B.cvd_state(bars.store.read()).collect():
+        assert abs(carry[r.symbol].last_cvd - r.last_cvd) < 1e-6 and carry[r.symbol].last_ts_ms == r.last_ts_ms
+
+
+def test_charts_from_live_bars_equal_those_from_trades(spark, sf0001):
+    trades = _batch_final(spark, sf0001)
+    want = serve_candles(trades, valid_requests(spark, sf0001, ("candles",))).unionByName(
+        serve_cvd(trades, valid_requests(spark, sf0001, ("cvd",))).withColumn("volume", F.lit(None).cast("double")))
+    cols = ["request_id", "minute_ts", *B.PRICE_AGGS]
+    got, want = _rows(J.live_chart_requests(spark, sf0001), cols), _rows(want, cols)
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert a[:2] == b[:2] and all(x == y or abs(x - y) < 1e-6 for x, y in zip(a[2:], b[2:]))
+
+
+def test_bar_updates_hold_the_final_bars(spark, sf0001):
+    final = B.minute_bars(_batch_final(spark, sf0001)).toPandas()
+    subs = {r.sub_id: r for r in accepted_subscriptions(read_table(spark, sf0001, "subscriptions")).collect()}
+    updates = J.live_bar_updates(spark, sf0001).collect()
+    assert updates
+    for r in updates:
+        span = subs[r.sub_id].interval_ms
+        bars = final[(final.symbol == r.symbol) & (final.minute_ts >= r.minute_ts) & (final.minute_ts < r.minute_ts + span)]
+        if r.price:
+            assert r.price.high == bars.high.max() and abs(r.price.volume - bars.volume.sum()) < 1e-6
+        if r.cvd:
+            assert abs(r.cvd.high - bars.cvd_high.max()) < 1e-6
 
 
 def _first_copies(spark, d):

@@ -85,11 +85,16 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     The local values are what a later repair needs: a late trade only rescans
     its own minute, and the absolute values follow from the prefix sum over bars.
     """
-    return absolute_cvd(_minute_offsets(minute_locals(trades)))
+    return with_absolute_cvd(minute_locals(trades))
+
+
+def with_absolute_cvd(local: DataFrame) -> DataFrame:
+    """Adds the absolute CVD (``cvd_*``) to bars that count it from the start of their minute."""
+    return absolute_cvd(_minute_offsets(local))
 
 
 def minute_locals(trades: DataFrame) -> DataFrame:
-    """Price OHLCV and local CVD OHLC (``l_*``) per symbol and minute, without offsets."""
+    """Price OHLCV, local CVD OHLC (``l_*``) and last trade time per symbol and minute."""
     order = trade_order()
     return (
         _minute_running_delta(trades)
@@ -104,6 +109,7 @@ def minute_locals(trades: DataFrame) -> DataFrame:
             F.max("run").alias("l_high"),
             F.min("run").alias("l_low"),
             F.max_by("run", order).alias("l_close"),
+            F.max("ts_ms").alias("last_ts_ms"),
         )
     )
 

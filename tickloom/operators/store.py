@@ -1,10 +1,9 @@
-"""Keyed storage on Parquet: keep-last merges, partition-scoped upserts and bar repair.
+"""Stored trades and one-minute bars that numbered loads keep current.
 
-Parquet has no MERGE, so an upsert reads only the touched (symbol, date)
-partitions, merges them with the incoming rows, materializes the result with a
-reliable checkpoint (cutting the lineage to the files about to be replaced) and
-overwrites exactly those partitions with dynamic partition overwrite. Every
-step is keyed, so repeating an upsert or a repair gives the same table.
+Both are a base and, for every load, one partition of what it changed. A load costs as
+much as it brings: nothing stored is copied or rewritten. Reads take the newest copy of
+each trade, whichever day it falls on, so a trade that moves to another day leaves no
+trace under the old one. Loads that are repeated, as after a restart, write the same again.
 """
 
 from __future__ import annotations
@@ -14,11 +13,21 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.exprs import MINUTE_MS, bucket_start
 from tickloom.operators import bars as B
-from tickloom.operators.ranges import asof_before
 from tickloom.session import checkpoint_root
 from tickloom.sources.tables import TRADE_COLUMNS
 
 TRADE_KEY = ["symbol", "trade_id"]
+PRECEDENCE_FIELDS = ["src_tier", "src_name", "src_seq", "src_sub"]
+VALUES = ["price", "qty", "ts_ms", "is_buyer_maker"]
+VERSION = [*PRECEDENCE_FIELDS, *VALUES]
+
+_TRADE = ("symbol string, trade_id bigint, src_tier int, src_name string, src_seq bigint, src_sub bigint, "
+          "price double, qty double, ts_ms bigint, is_buyer_maker boolean")
+LANDED_SCHEMA = f"{_TRADE}, n_copies bigint, load int"
+CHANGE_SCHEMA = f"{_TRADE}, before struct<price: double, qty: double, ts_ms: bigint, is_buyer_maker: boolean>, load int"
+BAR_VALUES = [*B.PRICE_AGGS, *(f"l_{k}" for k in B.CVD_AGGS)]
+BAR_SCHEMA = f"symbol string, minute_ts bigint, {', '.join(f'{c} double' for c in BAR_VALUES)}, last_ts_ms bigint, load int"
+CARRY_SCHEMA = "symbol string, last_cvd double, last_ts_ms bigint, load int"
 
 
 def keep_last(df: DataFrame, keys: list[str], precedence: Column) -> DataFrame:
@@ -32,19 +41,12 @@ def keep_last(df: DataFrame, keys: list[str], precedence: Column) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def with_trade_date(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("trade_date", F.to_date(F.timestamp_millis("ts_ms")))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir`` (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-PRECEDENCE_FIELDS = ["src_tier", "src_name", "src_seq", "src_sub"]
-
-
 def precedence(tier: int, name: Column | None = None, seq: Column | None = None,
                sub: Column | None = None) -> list[Column]:
     """Source precedence columns: tier, then name, sequence and sub-sequence (greatest wins)."""
@@ -54,135 +56,144 @@ def precedence(tier: int, name: Column | None = None, seq: Column | None = None,
             (sub if sub is not None else F.lit(0)).cast("bigint").alias("src_sub")]
 
 
-def _prec_struct() -> Column:
-    return F.struct(*[F.col(c) for c in PRECEDENCE_FIELDS])
+class LoadTable:
+    """A Parquet table with one partition for each load."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._write(spark.createDataFrame([], schema), "append")  # a table without loads can be read, too
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load").parquet(self.path))
+
+    def write(self, rows: DataFrame, load: int, *order: str) -> None:
+        rows = rows.withColumn("load", F.lit(load))
+        self._write(rows.sortWithinPartitions("load", *order), "overwrite")
+
+    def read(self, load: int | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows if load is None else rows.where(F.col("load") == load)
 
 
 class TradeStore:
-    """Stored trades as Parquet partitioned by symbol and UTC trade date, files sorted
-    by trade order so row-group statistics prune time ranges inside a partition.
+    """Trades by (symbol, trade_id): the base ``trades``, which are only read, and loads.
 
-    Each row keeps the precedence of the source that wrote it, so an upsert
-    compares incoming copies with the stored one: replaying batches, in any
-    order or twice, leaves the same table.
+    Every copy has the precedence of its source (see :func:`precedence`), and the greatest
+    one counts, so loads give the same trades in any order. Bounds on time and trade id
+    reach the scan of the base, where they skip row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, trades: DataFrame, path: str):
+        self.base = trades.select(*TRADE_COLUMNS)
+        self.landed = LoadTable(trades.sparkSession, f"{path}/landed", LANDED_SCHEMA)
+        self.changes = LoadTable(trades.sparkSession, f"{path}/changes", CHANGE_SCHEMA)
+
+    def _held(self, before_load: int | None = None) -> DataFrame:
+        changes = self.changes.read()
+        if before_load is not None:
+            changes = changes.where(F.col("load") < before_load)
+        newest = (changes.groupBy(*TRADE_KEY).agg(F.max(F.struct(*VERSION)).alias("v"))
+                  .select(*TRADE_KEY, "v.*"))
+        return (self.base.select("*", *precedence(0)).join(newest.select(*TRADE_KEY), TRADE_KEY, "left_anti")
+                .unionByName(newest))
+
+    def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+        """The stored trades, between two inclusive times if given."""
+        return self._held().select(*TRADE_COLUMNS).where(B.between_inclusive(F.col("ts_ms"), start_ms, end_ms))
+
+    def upsert(self, incoming: DataFrame, load: int) -> int:
+        """Insert or replace ``incoming`` trades, which carry precedence columns, as load
+        number ``load`` (from 1, rising). Returns the number of input rows. Trades without a
+        symbol, id or time cannot be stored and are left out."""
+        known = " and ".join(f"{c} is not null" for c in (*TRADE_KEY, "ts_ms"))
+        newest = (incoming.where(known).groupBy(*TRADE_KEY)
+                  .agg(F.max(F.struct(*VERSION)).alias("v"), F.count("*").alias("n_copies"))
+                  .select(*TRADE_KEY, "v.*", "n_copies"))
+        self.landed.write(newest, load, "ts_ms")
+        landed = self.landed.read(load)
+        count, low, high = landed.agg(F.sum("n_copies"), F.min("trade_id"), F.max("trade_id")).first()
+        if count is None:
+            return 0
+        held = (self._held(load).where(F.col("trade_id").between(low, high))
+                .join(landed.select(*TRADE_KEY), TRADE_KEY, "left_semi")
+                .select(*TRADE_KEY, F.struct(*PRECEDENCE_FIELDS).alias("rank"), F.struct(*VALUES).alias("before")))
+        won = landed.join(held, TRADE_KEY, "left").where(
+            F.col("rank").isNull() | (F.struct(*PRECEDENCE_FIELDS) > F.col("rank")))
+        self.changes.write(won.select(*TRADE_KEY, *VERSION, "before"), load, "ts_ms")
+        return count
+
+    def changed(self, load: int) -> DataFrame:
+        """Trades that a load added or altered, with their values ``before`` (null if new)."""
+        return self.changes.read(load).where(~F.struct(*VALUES).eqNullSafe(F.col("before")))
+
+    def loads(self) -> DataFrame:
+        """Per load, the rows read and the different trades among them."""
+        return self.landed.read().groupBy("load").agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_trades"))
+
+
+class BarTable:
+    """One-minute price and CVD bars of a trade store, and the CVD carry of each symbol.
+
+    Bars hold the CVD counted from the start of their minute, so that a late trade alters
+    one bar only; reading adds up the minutes before, which shifts all later bars.
+    """
 
-    def create(self, trades: DataFrame) -> "TradeStore":
-        rows = trades.select(*TRADE_COLUMNS, *precedence(0))
-        self._write(with_trade_date(rows))
-        return self
+    def __init__(self, store: TradeStore, path: str):
+        spark = store.base.sparkSession
+        self.store = store
+        self.bars = LoadTable(spark, f"{path}/bars", BAR_SCHEMA)
+        self.carries = LoadTable(spark, f"{path}/carry", CARRY_SCHEMA)
 
-    def _write(self, rows: DataFrame) -> None:
-        (rows.repartition("symbol", "trade_date")
-         .sortWithinPartitions("symbol", "trade_date", "ts_ms", "trade_id")
-         .write.mode("overwrite").partitionBy("symbol", "trade_date").parquet(self.path))
+    def create(self) -> BarTable:
+        """Build the bars of the store's base as load 0."""
+        self.bars.write(B.minute_locals(self.store.base), 0, "symbol", "minute_ts")
+        self._write_carry(0)
+        return self
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*TRADE_COLUMNS)
+    def _write_carry(self, load: int) -> None:
+        touched = self.bars.read(load).select("symbol").distinct()
+        carry = self._newest().join(touched, "symbol", "left_semi").groupBy("symbol").agg(
+            F.sum("l_close").alias("last_cvd"), F.max("last_ts_ms").alias("last_ts_ms"))
+        self.carries.write(carry, load, "symbol")
 
-    def read_all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def _newest(self) -> DataFrame:
+        values = [*BAR_VALUES, "last_ts_ms"]
+        newest = self.bars.read().groupBy("symbol", "minute_ts").agg(F.max_by(F.struct(*values), "load").alias("v"))
+        return newest.select("symbol", "minute_ts", "v.*").where("last_ts_ms is not null")
 
-    def upsert(self, incoming: DataFrame) -> dict:
-        """Insert or replace ``incoming`` trades by (symbol, trade_id).
+    def load(self, incoming: DataFrame, load: int) -> int:
+        """Upsert trades and bring the bars of the touched minutes and the carry up to date.
 
-        ``incoming`` carries the precedence columns (see :func:`precedence`);
-        the greatest precedence among incoming copies and the stored row wins.
-        Only partitions holding a winning incoming trade, or the old copy of a
-        replaced trade, are rewritten. Returns the touched minutes and the
-        number of input rows.
+        A minute left without trades loses its bar. Returns the number of input rows.
         """
-        cols = [*TRADE_COLUMNS, *PRECEDENCE_FIELDS]
-        inc = keep_last(incoming.select(*cols), TRADE_KEY, _prec_struct())
-        inc = materialize(with_trade_date(inc))
-        # The distinct symbols of a load are a short list; filtering on the
-        # partition column prunes the store to those symbols' folders.
-        symbols = sorted(r[0] for r in inc.select("symbol").distinct().collect())
-        stored = self.read_all().where(F.col("symbol").isin(symbols)).select(*cols, "trade_date")
-        keys = inc.select(*TRADE_KEY)
-        current = stored.join(keys, TRADE_KEY, "left_semi")
-        winners = keep_last(
-            current.withColumn("_new", F.lit(False)).unionByName(inc.withColumn("_new", F.lit(True))),
-            TRADE_KEY, F.struct(_prec_struct(), F.col("_new")))
-        winners = materialize(winners)
-        changed = winners.where(F.col("_new"))
-        replaced = current.join(changed.select(*TRADE_KEY), TRADE_KEY, "left_semi")
-        touched = (changed.select("symbol", "trade_date")
-                   .unionByName(replaced.select("symbol", "trade_date")).distinct())
-        kept = (stored.join(touched, ["symbol", "trade_date"], "left_semi")
-                .join(changed.select(*TRADE_KEY), TRADE_KEY, "left_anti"))
-        merged = materialize(kept.unionByName(changed.select(*cols, "trade_date")))
-        minutes = materialize(
-            changed.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts"))
-            .unionByName(replaced.select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts")))
-            .distinct())
-        self._write(merged)
-        return {"input_rows": incoming.count(), "touched_minutes": minutes, "symbols": symbols}
-
-
-def _price_and_locals(trades: DataFrame) -> DataFrame:
-    """Price OHLCV and local CVD OHLC per (symbol, minute), before offsets."""
-    return B.minute_locals(trades)
-
-
-def repair_bars(bars: DataFrame, trades: DataFrame, touched: DataFrame) -> DataFrame:
-    """Bring a stored bar table up to date after trades in ``touched`` minutes changed.
-
-    ``bars`` holds price OHLCV, local CVD (``l_*``) and absolute CVD (``cvd_*``)
-    per (symbol, minute); ``trades`` is the trade table after the change and
-    ``touched`` the distinct (symbol, minute_ts) whose trades changed.
-
-    Only touched minutes are rescanned from trades. Each affected symbol is seeded
-    with the CVD close of its last bar strictly before its first touched minute,
-    and every later bar's absolute CVD is shifted by re-running the prefix sum
-    over bars (starting from that seed, so the additions happen in the same
-    order as in a full rebuild). Bars before the first touched minute are
-    returned unchanged; a touched minute left without trades disappears.
-    """
-    touched = touched.select("symbol", "minute_ts").distinct()
-    fresh = _price_and_locals(
-        trades.withColumn("minute_ts", bucket_start("ts_ms", MINUTE_MS))
-        .join(touched, ["symbol", "minute_ts"], "left_semi").drop("minute_ts"))
-    first = touched.groupBy("symbol").agg(F.min("minute_ts").alias("first_ts"))
-    tagged = bars.join(first, "symbol", "left")
-    before = tagged.where(F.col("first_ts").isNull() | (F.col("minute_ts") < F.col("first_ts")))
-    later_kept = (tagged.where(F.col("minute_ts") >= F.col("first_ts"))
-                  .join(touched, ["symbol", "minute_ts"], "left_anti"))
-    local_cols = ["symbol", "minute_ts", *B.PRICE_AGGS, *[f"l_{k}" for k in B.CVD_AGGS]]
-    later = later_kept.select(*local_cols).unionByName(fresh.select(*local_cols))
-
-    probes = first.select(F.col("symbol").alias("probe_symbol"), "symbol",
-                          F.col("first_ts").alias("minute_ts"))
-    seed = asof_before(bars, probes, ["symbol"], "minute_ts", "cvd_close", "probe_symbol", strict=True)
-    seed_rows = (first.join(seed, first.symbol == seed.probe_symbol, "left")
-                 .select("symbol", (F.col("first_ts") - 1).alias("minute_ts"),
-                         F.coalesce(F.col("cvd_close"), F.lit(0.0)).alias("l_close"),
-                         F.lit(True).alias("_seed")))
-    seq = (later.select("symbol", "minute_ts", "l_close", F.lit(False).alias("_seed"))
-           .unionByName(seed_rows))
-    w = (Window.partitionBy("symbol").orderBy("minute_ts")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (seq.withColumn("offset", F.sum("l_close").over(w))
-               .where(~F.col("_seed")).select("symbol", "minute_ts", "offset"))
-    repaired = B.absolute_cvd(later.join(offsets, ["symbol", "minute_ts"]))
-    out_cols = ["symbol", "minute_ts", *B.PRICE_AGGS, *[f"l_{k}" for k in B.CVD_AGGS],
-                *[f"cvd_{k}" for k in B.CVD_AGGS]]
-    return before.select(*out_cols).unionByName(repaired.select(*out_cols))
-
-
-def full_bar_table(trades: DataFrame) -> DataFrame:
-    """The complete bar table (price, local and absolute CVD) built from scratch."""
-    out_cols = ["symbol", "minute_ts", *B.PRICE_AGGS, *[f"l_{k}" for k in B.CVD_AGGS],
-                *[f"cvd_{k}" for k in B.CVD_AGGS]]
-    return B.minute_bars(trades).select(*out_cols)
-
-
-def carry_from_bars(bars: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per-symbol CVD carry: the last bar's CVD close and the last trade time."""
-    last = bars.groupBy("symbol").agg(F.max_by("cvd_close", "minute_ts").alias("last_cvd"))
-    ts = trades.groupBy("symbol").agg(F.max("ts_ms").alias("last_ts_ms"))
-    return last.join(ts, "symbol")
+        count = self.store.upsert(incoming, load)
+        times = F.explode(F.array("ts_ms", "before.ts_ms"))
+        minutes = (self.store.changed(load).select("symbol", times.alias("ts_ms")).where("ts_ms is not null")
+                   .select("symbol", bucket_start("ts_ms", MINUTE_MS).alias("minute_ts")).distinct())
+        first, last = minutes.agg(F.min("minute_ts"), F.max("minute_ts")).first()
+        if first is None:
+            return count
+        trades = (self.store.read(first, last + MINUTE_MS - 1)
+                  .withColumn("minute_ts", bucket_start("ts_ms", MINUTE_MS))
+                  .join(minutes, ["symbol", "minute_ts"], "left_semi"))
+        self.bars.write(minutes.join(B.minute_locals(trades), ["symbol", "minute_ts"], "left"), load, "symbol", "minute_ts")
+        self._write_carry(load)
+        return count
+
+    def first_touched(self, load: int) -> DataFrame:
+        """The first minute that a load touched, per symbol."""
+        return self.bars.read(load).groupBy("symbol").agg(F.min("minute_ts").alias("first_ts"))
+
+    def read(self, symbols: DataFrame | None = None) -> DataFrame:
+        """Price bars with absolute CVD (``cvd_*``), of all or the given symbols."""
+        bars = self._newest()
+        if symbols is not None:
+            bars = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        return B.with_absolute_cvd(bars).select(
+            "symbol", "minute_ts", *B.PRICE_AGGS, *(f"cvd_{k}" for k in B.CVD_AGGS))
+
+    def carry(self) -> DataFrame:
+        """Each symbol's total delta and last trade time, as of the last load."""
+        return self.carries.read().groupBy("symbol").agg(
+            F.max_by(F.struct("last_cvd", "last_ts_ms"), "load").alias("c")).select("symbol", "c.*")

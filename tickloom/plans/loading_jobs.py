@@ -7,8 +7,9 @@ under ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.exprs import norm_symbol
@@ -30,7 +31,7 @@ from tickloom.sources.tables import (
 DEFAULT_HISTORY_START_MS = 1738368000000
 
 # Source tiers for keep-last merges: a later source replaces an earlier one.
-TIER_STORED, TIER_ARCHIVE, TIER_PAGE, TIER_MESSAGE = 0, 1, 2, 3
+TIER_STORED, TIER_ARCHIVE, TIER_PAGE, TIER_MESSAGE, TIER_FILE = 0, 1, 2, 3, 4
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,8 +47,11 @@ def read_trade_archives(spark: SparkSession, data_dir: str, start_ms: int | None
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-archive header validation: missing required columns, status and trade count."""
-    return L.archive_report(_lines(spark, data_dir, "trade_archive"))
+    """Per-archive header validation: missing required columns, status and trade count.
+    Archives whose status is not ok are set aside."""
+    lines = _lines(spark, data_dir, "trade_archive")
+    quarantine_archives(lines, os.path.join(new_work_dir(spark, "normalize-trades"), "quarantine"))
+    return L.archive_report(lines)
 
 
 def read_trade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,19 +183,29 @@ def page_incoming(pages: DataFrame) -> DataFrame:
 
 
 def _store_from(spark: SparkSession, data_dir: str, label: str) -> S.TradeStore:
-    path = os.path.join(new_work_dir(spark, label), "trades")
-    return S.TradeStore(spark, path).create(read_trades(spark, data_dir))
+    return S.TradeStore(read_trades(spark, data_dir), os.path.join(new_work_dir(spark, label), "trades"))
+
+
+def bars_from(spark: SparkSession, data_dir: str, label: str) -> S.BarTable:
+    """The stored trades with their bars and CVD carry, in a new work folder."""
+    store = _store_from(spark, data_dir, label)
+    return S.BarTable(store, os.path.join(new_work_dir(spark, label), "bars")).create()
+
+
+def quarantine_archives(lines: DataFrame, path: str) -> None:
+    """Set the lines of trade archives that are empty or lack a required column aside, with the reason."""
+    bad = L.archive_headers(lines).where("status <> 'ok'").select("archive", "status", "missing_columns")
+    lines.join(bad, "archive").write.mode("overwrite").parquet(path)
 
 
 def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert or replace all landed archive trades into a trade store built from agg_trades.
+    """Insert or replace all landed archive trades in the stored trades.
 
-    Only the (symbol, date) partitions touched are rewritten; the input row
-    count is reported by :meth:`TradeStore.upsert`.
+    Only the changes are written; :meth:`TradeStore.loads` reports the number of input rows.
     """
     apply_job_conf(spark)
     store = _store_from(spark, data_dir, "upsert-trades")
-    store.upsert(archive_incoming(read_table(spark, data_dir, "trade_archive")))
+    store.upsert(archive_incoming(read_table(spark, data_dir, "trade_archive")), load=1)
     return store.read()
 
 
@@ -203,33 +217,69 @@ def upsert_bar_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert candles built from landed archive trades into candles of stored trades,
-    write the keyed bar table and return it read back."""
+    write the keyed bar table and return it read back. A trade that several archives
+    deliver counts once, as the last archive has it."""
     apply_job_conf(spark)
     stored = B.candles(read_trades(spark, data_dir))
-    incoming = B.candles(L.archive_trades(read_table(spark, data_dir, "trade_archive")))
-    merged = upsert_bar_rows(stored, incoming)
+    landed = S.keep_last(L.archive_trades(read_table(spark, data_dir, "trade_archive")), S.TRADE_KEY,
+                         F.struct("archive", "line_no"))
+    merged = upsert_bar_rows(stored, B.candles(landed))
     path = os.path.join(new_work_dir(spark, "bars"), "candles_1m")
-    (merged.withColumn("bar_date", F.to_date(F.timestamp_millis("minute_ts")))
-     .repartition("symbol", "bar_date").sortWithinPartitions("symbol", "minute_ts")
-     .write.mode("overwrite").partitionBy("symbol", "bar_date").parquet(path))
-    return spark.read.parquet(path).select(*B.PRICE_AGGS, "symbol", "minute_ts").select(
-        "symbol", "minute_ts", *B.PRICE_AGGS)
+    (merged.withColumn("bar_month", F.date_format(F.timestamp_millis("minute_ts"), "yyyy-MM"))
+     .sortWithinPartitions("bar_month", "symbol", "minute_ts")
+     .write.mode("overwrite").partitionBy("bar_month").parquet(path))
+    return spark.read.parquet(path).select("symbol", "minute_ts", *B.PRICE_AGGS)
 
 
 def rebuild_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair price and CVD bars after landed archive trades arrive late or corrected.
 
-    The stored bar table is built once from agg_trades; the archive trades are
-    upserted; then only touched minutes are rescanned and later CVD bars
-    shifted. The result equals a full rebuild from the merged trades.
+    Only touched minutes are rescanned, later CVD bars shift, and the CVD carry follows.
+    The result equals a full rebuild from the merged trades.
+    """
+    apply_job_conf(spark)
+    bars = bars_from(spark, data_dir, "rebuild")
+    bars.load(archive_incoming(read_table(spark, data_dir, "trade_archive")), load=1)
+    return bars.read()
+
+
+def load_files(bars: S.BarTable, files: DataFrame, load: int, report_path: str) -> None:
+    """Load landed ZIP files of trades, and write a report with each file's status and lines.
+
+    The file that landed last wins, and within a file the last line.
     """
+    lines = L.zipped_lines(files)
+    trades = L.file_trades(files, lines)
+    bars.load(trades.where("whole").select(*TRADE_COLUMNS, *S.precedence(TIER_FILE, None, F.col("file_id"), F.col("line_no"))), load)
+    L.file_report(files, lines, trades).write.mode("overwrite").parquet(report_path)
+
+
+def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed ZIP files of trades, corrections included, into the stored trades and bars.
+
+    Returns the stored trades afterwards."""
     apply_job_conf(spark)
-    store = _store_from(spark, data_dir, "rebuild")
-    bars0 = S.materialize(S.full_bar_table(store.read()))
-    report = store.upsert(archive_incoming(read_table(spark, data_dir, "trade_archive")))
-    repaired = S.repair_bars(bars0, store.read(), report["touched_minutes"])
-    return repaired.select("symbol", "minute_ts", *B.PRICE_AGGS,
-                           *[F.col(f"cvd_{k}") for k in B.CVD_AGGS])
+    bars = bars_from(spark, data_dir, "trade-files")
+    load_files(bars, read_table(spark, data_dir, "trade_files"), 1, os.path.join(new_work_dir(spark, "trade-files"), "report"))
+    return bars.store.read()
+
+
+def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days missing inside each symbol's stored history, with the number of different
+    landed trades that could fill each; 0 means that the day must still be fetched."""
+    apply_job_conf(spark)
+    day = F.to_date(F.timestamp_millis("ts_ms")).alias("day")
+    held = read_trades(spark, data_dir).select("symbol", day).distinct()
+    following = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    gaps = (held.withColumn("next", following).where(F.date_diff("next", "day") > 1)
+            .select("symbol", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day")))
+    files = read_table(spark, data_dir, "trade_files")
+    landed = [L.archive_trades(read_table(spark, data_dir, "trade_archive")), L.page_trades(read_table(spark, data_dir, "trade_pages")),
+              L.file_trades(files, L.zipped_lines(files)).where("whole")]
+    landed = reduce(DataFrame.unionByName, (x.select("symbol", "trade_id", day) for x in landed))
+    counts = (landed.join(gaps, ["symbol", "day"], "left_semi").groupBy("symbol", "day")
+              .agg(F.count_distinct("trade_id").alias("n_landed")))
+    return gaps.join(counts, ["symbol", "day"], "left").fillna(0, ["n_landed"])
 
 
 def backfill_requests(requests: DataFrame) -> DataFrame:
@@ -251,30 +301,25 @@ def landed_in_requests(landed: DataFrame, requests: DataFrame) -> DataFrame:
     return range_semi_join(landed, ranges, ["symbol"], "ts_ms", "lo", "hi")
 
 
-def backfill_into(store: S.TradeStore, bars0: DataFrame, archive_lines: DataFrame,
-                  pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Load requested history from archives and pages into ``store`` and repair bars.
+def backfill_into(bars: S.BarTable, archive_lines: DataFrame, pages: DataFrame, requests: DataFrame, load: int) -> int:
+    """Load requested history from archives and pages, and bring bars and CVD carry up to date.
 
-    A page copy replaces an archive copy, which replaces a stored row. Returns
-    the repaired bar table and the CVD carry.
+    A page copy replaces an archive copy, which replaces a stored row. Returns the number
+    of landed trades in the requested ranges.
     """
-    landed_all = archive_incoming(archive_lines).unionByName(page_incoming(pages))
-    landed = landed_in_requests(landed_all, backfill_requests(requests))
-    report = store.upsert(landed)
-    trades = store.read()
-    repaired = S.materialize(S.repair_bars(bars0, trades, report["touched_minutes"]))
-    return repaired, S.carry_from_bars(repaired, trades)
+    landed = archive_incoming(archive_lines).unionByName(page_incoming(pages))
+    return bars.load(landed_in_requests(landed, backfill_requests(requests)), load)
 
 
 def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill requested ranges from landed archives and pages, then repair bars.
 
     Returns the stored trade table afterwards; running it twice gives the same table.
+    Archives that cannot be used are set aside.
     """
     apply_job_conf(spark)
-    store = _store_from(spark, data_dir, "backfill")
-    bars0 = S.materialize(S.full_bar_table(store.read()))
-    backfill_into(store, bars0, read_table(spark, data_dir, "trade_archive"),
-                  read_table(spark, data_dir, "trade_pages"),
-                  read_table(spark, data_dir, "range_requests"))
-    return store.read()
+    bars = bars_from(spark, data_dir, "backfill")
+    lines = read_table(spark, data_dir, "trade_archive")
+    quarantine_archives(lines, os.path.join(new_work_dir(spark, "backfill"), "quarantine"))
+    backfill_into(bars, lines, read_table(spark, data_dir, "trade_pages"), read_table(spark, data_dir, "range_requests"), load=1)
+    return bars.store.read()

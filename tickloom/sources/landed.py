@@ -8,6 +8,14 @@ and parallelizes over lines, not over archives.
 
 from __future__ import annotations
 
+import binascii
+import io
+import zipfile
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +44,8 @@ PAGE_FIELDS = {
     "is_buyer_maker": ["m", "isBuyerMaker"],
 }
 
+LINES_AT_ONCE = 50_000  # lines of a ZIP file handed on together
+
 INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
@@ -88,7 +98,8 @@ def archive_trades(lines: DataFrame, start_ms: int | None = None,
     Fields are located through the archive's own header, so column order and
     alias spelling may differ between archives. The flag is true only for
     ``true`` (any case) or ``1``. Optional inclusive bounds filter ``ts_ms``.
-    Blank lines are skipped; fields that a line breaks off before are null.
+    Blank lines are skipped; fields that a line breaks off before are null, and
+    ``whole`` tells lines with all five values.
     """
     heads = archive_headers(lines).where(F.col("status") == "ok")
     pos = {c: F.array_position(F.col("names"), c).cast("int") for c in REQUIRED_TRADE_COLUMNS}
@@ -107,7 +118,12 @@ def archive_trades(lines: DataFrame, start_ms: int | None = None,
         field("quantity").try_cast("double").alias("qty"),
         field("transact_time").try_cast("bigint").alias("ts_ms"),
         flag_true(field("is_buyer_maker")).alias("is_buyer_maker"),
+        (field("is_buyer_maker") != "").alias("has_flag"),
     )
+    whole = F.col("has_flag")
+    for c in ("trade_id", "price", "qty", "ts_ms"):
+        whole = whole & F.col(c).isNotNull()
+    out = out.withColumn("whole", F.coalesce(whole, F.lit(False))).drop("has_flag")
     if start_ms is not None:
         out = out.where(F.col("ts_ms") >= int(start_ms))
     if end_ms is not None:
@@ -115,6 +131,50 @@ def archive_trades(lines: DataFrame, start_ms: int | None = None,
     return out
 
 
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each file's first member, in pieces. Damaged files give no line."""
+    for batch in batches:
+        for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(binascii.a2b_base64(content.as_py() or "")))
+                member = next(iter(archive.namelist()), None)
+                if member is None:
+                    continue
+                with archive.open(member) as raw:  # the checksum comes last: read once before any line counts
+                    while raw.read(1 << 20):
+                        pass
+            except (zipfile.BadZipFile, zlib.error, binascii.Error, EOFError):
+                continue
+            with archive.open(member) as raw:
+                lines = enumerate(io.TextIOWrapper(raw, encoding="utf-8", errors="replace"))
+                while piece := list(islice(lines, LINES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pydict({
+                        "file_id": pa.array([file_id] * len(piece), pa.int64()), "line_no": pa.array([n for n, _ in piece], pa.int32()),
+                        "line": pa.array([x.rstrip("\r\n") for _, x in piece], pa.string())})
+
+
+def zipped_lines(files: DataFrame) -> DataFrame:
+    """``archive, line_no, line`` of landed ZIP files (``file_id``, base64 ``content``), where
+    ``archive`` is the file's id. Files are spread over tasks and unpacked there."""
+    lines = files.select("file_id", "content").repartition("file_id").mapInArrow(_unzip, "file_id long, line_no int, line string")
+    return lines.select(F.col("file_id").cast("string").alias("archive"), "line_no", "line")
+
+
+def file_trades(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed trades of landed ZIP files; the symbol comes from the file's name."""
+    names = files.select("file_id", F.upper(F.substring_index("name", "-aggTrades-", 1)).alias("symbol"))
+    trades = archive_trades(lines).drop("symbol").withColumn("file_id", F.col("archive").cast("bigint")).drop("archive")
+    return trades.join(names, "file_id")
+
+
+def file_report(files: DataFrame, lines: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per landed ZIP file: status (``unreadable`` without any line), trades read and lines skipped."""
+    heads = archive_headers(lines).select(F.col("archive").cast("bigint").alias("file_id"), "status", "missing_columns")
+    counts = trades.groupBy("file_id").agg(F.count_if("whole").alias("n_trades"), F.count_if(~F.col("whole")).alias("n_skipped"))
+    return (files.select("file_id", "name").join(heads, "file_id", "left").join(counts, "file_id", "left")
+            .fillna("unreadable", ["status"]).fillna(0, ["n_trades", "n_skipped"]))
+
+
 def page_trades(pages: DataFrame) -> DataFrame:
     """Explode REST pages (JSON arrays) into typed trades carrying page id and symbol.
 
