@@ -41,12 +41,13 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray, length: int = BANDS * ROWS_PER_BAND) -> np.ndarray:
-    """Smallest value of the shingles under each of ``length`` random multiplications."""
+    """For each of ``length`` random multiplications, 16 bits that tell which shingle gets the
+    smallest value. Different shingles agree by chance once in 65,536 cases, which only adds candidates."""
     factors = mix(np.arange(length, dtype=U64) + U64(1)) | U64(1)
     least = np.full(length, np.iinfo(U64).max, dtype=U64)
     for i in range(0, len(shingles), 4096):
         least = np.minimum(least, (factors[:, None] * shingles[None, i:i + 4096]).min(axis=1))
-    return (least >> U64(32)).astype(np.uint32)
+    return (mix(least) >> U64(48)).astype(np.uint16)
 
 
 def fewest_matches(similarity: float, miss: float, length: int = BANDS * ROWS_PER_BAND) -> list[tuple[int, int]]:
@@ -94,7 +95,7 @@ def _profiles(shingle_words: int) -> Callable:
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turns signatures into one key per band."""
     for batch in batches:
-        s = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS, ROWS_PER_BAND)
+        s = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BANDS, ROWS_PER_BAND)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=U64), s.shape[:2])
         for i in range(ROWS_PER_BAND):
             keys = mix(keys * U64(RADIX) + s[:, :, i])
@@ -107,7 +108,7 @@ def _likely(limits: list[tuple[int, int]]) -> Callable:
     """Keeps the pairs whose signatures pass every look; adds their number of matches."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(len(batch), -1)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(len(batch), -1)
                            for c in ("left", "right"))
             alive, matches, done = np.arange(len(batch)), np.zeros(len(batch), np.int64), 0
             for n, fewest in limits:
@@ -163,10 +164,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = classes.select("id", "signature")
 
     banded = members.mapInArrow(_bands, "id long, bands array<long>").select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    banded = banded.join(shared, "band").checkpoint()
     hubs = [F.min(F.struct(F.xxhash64("band", "id", F.lit(k)).alias("at"), "id"))["id"] for k in range(HUBS)]
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*hubs)).alias("hubs")).where("n > 1")
-    banded = banded.join(shared.select("band", "hubs"), "band").checkpoint()
-    first = (banded.select(F.col("id").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct())
+    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+    first = (banded.join(hubs, "band").select(F.col("id").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct())
     links = _links(first, members, docs, shingle_words, percent, miss, best_only=True)
     grouped = connected_components(links)
 
