@@ -133,6 +133,21 @@ def test_backfill_loads_requested_ranges_only(spark, sf0001):
     assert _rows(J.backfill_trades(spark, sf0001), TRADE_COLUMNS) == sorted(want.values())
 
 
+def test_newer_bars_replace_stored_ones_whole(spark, sf0001):
+    copies = {}
+    for r in L.archive_trades(read_table(spark, sf0001, "trade_archive")).orderBy("archive", "line_no").collect():
+        copies[r.symbol, r.trade_id] = r
+    want = {}
+    for trades in (read_trades(spark, sf0001).collect(), copies.values()):
+        minutes = {}
+        for r in sorted(trades, key=lambda r: (r.ts_ms, r.trade_id)):
+            minutes.setdefault((r.symbol, r.ts_ms - r.ts_ms % 60_000), []).append(r)
+        want |= {k: (x[0].price, max(r.price for r in x), min(r.price for r in x), x[-1].price, round(sum(r.qty for r in x), 6))
+                 for k, x in minutes.items()}
+    got = {(r.symbol, r.minute_ts): (r.open, r.high, r.low, r.close, round(r.volume, 6)) for r in J.upsert_bars(spark, sf0001).collect()}
+    assert got == want
+
+
 def test_kline_csv_round_trip(spark, data_root):
     d = os.path.join(data_root, "odd")
     back = J.kline_csv_export(spark, d)
