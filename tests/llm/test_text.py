@@ -3,6 +3,7 @@ import random
 import re
 from math import log
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from tickloom.llm.benchmark_leaks import benchmark_leaks
 from tickloom.llm.bpe import bpe_decode, bpe_encode
 from tickloom.llm.licenses import find_licenses
-from tickloom.llm.perplexity import judge_quality, kneser_ney
+from tickloom.llm.perplexity import WINDOW, judge_quality, kneser_ney, least_likely_windows
 from tickloom.llm.text_rules import judge_text
 
 from tests.llm.conftest import prose
@@ -89,6 +90,26 @@ def test_unseen_junk_is_told_from_unseen_prose(spark):
     assert judge_quality(rows, rows.limit(0)).where("perplexity > 0 and not kept").count() == 0
 
 
+def test_a_few_odd_words_in_fluent_text_are_found(spark):
+    rng = random.Random(12)
+    good = [(k, prose(rng, 300), "en", k < 300) for k in range(400)]
+    bad = [(k, f"{prose(rng, 150)} XQZ!KWJ {prose(rng, 150)}", "en", False) for k in range(400, 430)]  # made up: a vile word
+    rows = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string, trusted boolean")
+    got = {r.id: r for r in judge_quality(rows, rows.where("trusted")).collect()}
+    assert sum(got[k].kept for k in range(300, 400)) >= 94 and not any(got[k].kept for k in range(400, 430))
+
+
+def test_least_likely_windows_equal_a_plain_loop():
+    rng = np.random.default_rng(1)
+    lengths = rng.integers(0, 12, 300)
+    rows, values = np.concatenate([[0], np.cumsum(lengths)]), -rng.random(lengths.sum())
+    got = least_likely_windows(np.concatenate([[0.0], np.cumsum(values)]), rows)
+    for a, b, lowest in zip(rows, rows[1:], got):
+        n = min(WINDOW, b - a)
+        assert abs(lowest - min((values[i:i + n].mean() for i in range(a, b - n + 1) if n), default=0)) < 1e-9
+    assert list(least_likely_windows(np.array([0.0, -1, -3]), np.array([0, 2]))) == [-1.5]
+
+
 def test_rules_equal_plain_counting(docs, texts):
     got = {r.id: r for r in judge_text(docs).collect()}
     for k, text in texts.items():

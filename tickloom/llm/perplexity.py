@@ -6,6 +6,9 @@ counts in trusted documents, to shards by sequence; the shards add up the counts
 whole corpus, and join the resulting probabilities with what each block asked for. A
 document counts in one of two folds and is scored by the model of the other one, so no
 document, trusted or not, is judged by a model that has read it.
+
+A few bad words in a fluent text hardly change its perplexity, so the text's least likely
+short window is judged as well.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from tickloom.llm.repeated_passages import BLOCK_BYTES, next_prime
 ORDER = 4
 EDGE = 0xFF  # stands before the text; no UTF-8 text holds it
 QUANTILE = 0.995
+WINDOW = 5  # bytes
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -99,9 +103,26 @@ def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
         logs[np.searchsorted(keys, flat)].astype(np.float32), wanted.value_lengths().to_numpy(), pa.float32())})
 
 
+def least_likely_windows(sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The lowest mean of ``WINDOW`` neighbouring values in each row; shorter rows count whole.
+
+    ``sums`` are running sums, from 0, of values that are not positive."""
+    lengths = np.diff(rows)
+    lowest = (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(lengths, 1)
+    long = lengths >= WINDOW
+    if long.any():
+        windows = np.zeros(len(sums) - 1)
+        windows[:len(sums) - WINDOW] = sums[WINDOW:] - sums[:-WINDOW]
+        late = rows[1:, None] - np.arange(1, WINDOW)[None, :]
+        windows[late[late >= rows[:-1, None]]] = 0  # these reach into the next row
+        lowest[long] = np.minimum.reduceat(windows, rows[:-1][long]) / WINDOW
+    return lowest
+
+
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Length and perplexity of each document of a block. The log-probabilities stand in one
-    table per fold, whose rows are first halves of sequences and whose columns second ones."""
+    """Length, perplexity and that of the worst window of each document of a block. The
+    log-probabilities stand in one table per fold, whose rows are first halves of sequences
+    and whose columns second ones."""
     ids, (data, offsets) = docs.column("id").to_numpy(), text_buffer(docs.column("text"))
     keys, logs = _flat(answers, "keys").astype(np.int64), _flat(answers, "logs").astype(np.float32)
     halves = [np.zeros(1 << 16, dtype=np.int64) for _ in range(2)]
@@ -112,16 +133,18 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         sizes.append(len(present))
     table = np.zeros((2, *sizes), dtype=np.float32)
     table[keys >> 32, halves[0][keys >> 16 & 0xFFFF], halves[1][keys & 0xFFFF]] = logs
-    table, fold, total = table.ravel(), _fold(ids), np.zeros(len(ids))
+    table, fold, total, lowest = table.ravel(), _fold(ids), np.zeros(len(ids)), np.zeros(len(ids))
     for low, rows, sequences in _pieces(data, offsets):
         lengths = np.diff(rows)
         of = np.repeat(fold[low:low + len(lengths)], lengths)
         at = (of * sizes[0] + halves[0][sequences >> 16]) * sizes[1] + halves[1][sequences & 0xFFFF]
         sums = np.concatenate([[0.0], np.cumsum(table[at], dtype=np.float64)])
         total[low:low + len(lengths)] = sums[rows[1:]] - sums[rows[:-1]]
+        lowest[low:low + len(lengths)] = least_likely_windows(sums, rows)
     lengths = np.diff(offsets)
     perplexity = np.exp(-total / np.maximum(lengths, 1))
-    return pa.table({"id": ids, "n_bytes": lengths, "perplexity": pa.array(perplexity, mask=lengths == 0)})
+    return pa.table({"id": ids, "n_bytes": lengths, "perplexity": pa.array(perplexity, mask=lengths == 0),
+                     "worst": pa.array(np.exp(-lowest), mask=lengths == 0)})
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -166,12 +189,13 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   language_column: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """One row per document: ``id, language, n_bytes, perplexity, limit, kept``.
+    """One row per document: ``id, language, n_bytes, perplexity, limit, worst, worst_limit, kept``.
 
     ``trusted`` holds the ids of documents whose text is known to be good, in a column named
     like ``id_column``. ``limit`` is the given quantile of the perplexities of trusted
-    documents of the same language, or of all of them where a language, or null, has none;
-    documents up to it are kept.
+    documents of the same language, or of all of them where a language, or null, has none.
+    ``worst`` is the perplexity of the document's least likely window of a few bytes, and
+    ``worst_limit`` the same quantile of it. Documents up to both limits are kept.
 
     Null and empty texts have no perplexity and are not kept. Without any trusted document
     there is no limit, and every text with words in it is kept. Rows without an id are left
@@ -195,16 +219,17 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
     answers = asked.select("part", "block", "keys").groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
         _answer, "block long, keys array<long>, logs array<float>")
     scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "id long, n_bytes long, perplexity double").checkpoint()
+        _score, "id long, n_bytes long, perplexity double, worst double").checkpoint()
 
     scores = scores.join(docs.select("id", "language").distinct(), "id")
     known = scores.join(trusted, "id", "left_semi").where("perplexity is not null")
-    limits = known.groupBy("language").agg(F.percentile_approx("perplexity", quantile, 100_000).alias("own"))
-    overall = known.agg(F.percentile_approx("perplexity", quantile, 100_000).alias("overall"))
-    limit = F.coalesce("own", "overall")
+    limits, overall = (known.groupBy(*by).agg(*(F.percentile_approx(x, quantile, 100_000).alias(f"{name}_{x}")
+                                                for x in ("perplexity", "worst"))) for name, by in (("own", ["language"]), ("overall", [])))
+    limit, worst_limit = (F.coalesce(f"own_{x}", f"overall_{x}") for x in ("perplexity", "worst"))
+    within = [F.col(x) <= F.coalesce(y, F.lit(float("inf"))) for x, y in (("perplexity", limit), ("worst", worst_limit))]
     return (scores.join(limits, "language", "left").join(F.broadcast(overall))  # one row
-            .select("id", "language", "n_bytes", "perplexity", limit.alias("limit"),
-                    F.coalesce(F.col("perplexity") <= F.coalesce(limit, F.lit(float("inf"))), F.lit(False)).alias("kept")))
+            .select("id", "language", "n_bytes", "perplexity", limit.alias("limit"), "worst", worst_limit.alias("worst_limit"),
+                    F.coalesce(within[0] & within[1], F.lit(False)).alias("kept")))
 
 
 def trusted_documents(spark, data_dir: str) -> DataFrame:
@@ -213,6 +238,6 @@ def trusted_documents(spark, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
-    """Perplexity of each document and whether it stays within its language's limit."""
+    """Perplexity of each document, as a whole and at its worst, and whether it stays within its language's limits."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return judge_quality(docs, trusted_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
