@@ -1,6 +1,7 @@
 import os
 import random
 import re
+from base64 import b64encode
 from math import log
 
 import numpy as np
@@ -135,6 +136,19 @@ def test_compression_rejects_repetition_and_noise(spark):
     assert got == {1: (False, False), 2: (False, False), 3: (False, True)}
 
 
+def test_junk_at_the_end_of_a_text_counts(spark):
+    rng = random.Random(4)
+    text, long = prose(rng, 800), prose(rng, 4000)
+    junk = (prose(rng, 12) + "\n") * 200  # made up: one line again and again
+    encoded = b64encode(rng.randbytes(3000)).decode()  # made up: encoded data
+    cases = [(text[:4096] + junk[:3900], False), (text[:900] + junk[:500], False), (long[:8200] + junk[:4000], False),
+             (text[:2000] + " " + encoded[:1500], False), (long[:16000] + junk[:3900], True), (text[:1400], True), (long[:12287], True)]
+    rows = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.id: r for r in judge_text(rows).collect()}
+    assert [got[k].kept for k in range(len(cases))] == [kept for _, kept in cases]
+    assert got[4].bad_chunks == (19900 - 16384) / 19900 and got[5].bad_chunks == got[6].bad_chunks == 0
+
+
 def test_licences_at_their_best_line(spark, no_docs):
     rows = spark.createDataFrame([
         (1, "Some prose here.\nReleased under the MIT license"), (2, "licensed under the APACHE License, version 2.0."),

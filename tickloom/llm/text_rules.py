@@ -15,9 +15,9 @@ from tickloom.llm.hashing import RADIX, SPACE, U64, hashed_words, mix, text_buff
 # Compressed size over size that prose keeps to, by the number of bytes up to which it
 # holds. Short texts compress less. Below lies repetition, above it noise or encoded data.
 WHOLE_BANDS = ((1 << 10, 0.30, 0.95), (1 << 12, 0.25, 0.85), (float("inf"), 0.20, 0.75))
-CHUNK = 4096
-CHUNK_BAND = (0.20, 0.85)
-BAD_CHUNKS = 0.25  # share of a text's chunks outside the band that rejects it
+# Chunk size and its band, by the number of bytes below which a text is cut so.
+CHUNKS = ((1 << 13, 512, (0.30, 0.80)), (float("inf"), 4096, (0.20, 0.85)))
+BAD_CHUNKS = 0.25  # share of a text in chunks outside the band that rejects it
 LEVEL = 3
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -46,13 +46,19 @@ def repeated_lines(text: bytes) -> int:
 
 
 def compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float | None, float]:
-    """Ratio of the whole text, and the share of its full chunks that lie outside their band."""
+    """Ratio of the whole text, and the share of its bytes in chunks that lie outside their band.
+
+    The last chunk ends with the text and overlaps the one before, but counts only for the
+    bytes that are its own. A text shorter than one chunk is judged as a whole alone."""
     if not text:
         return None, 0.0
-    low, high = CHUNK_BAND
-    chunks = [len(packer.compress(text[i:i + CHUNK])) / CHUNK for i in range(0, len(text) - CHUNK + 1, CHUNK)]
-    bad = sum(not low <= x <= high for x in chunks)
-    return len(packer.compress(text)) / len(text), bad / max(1, len(chunks))
+    size, (low, high) = next((size, band) for limit, size, band in CHUNKS if len(text) < limit)
+    bad = 0
+    for end in range(size, len(text) + size, size) if len(text) >= size else ():
+        own, end = size - max(0, end - len(text)), min(end, len(text))
+        if not low <= len(packer.compress(text[end - size:end])) / size <= high:
+            bad += own
+    return len(packer.compress(text)) / len(text), bad / len(text)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +85,7 @@ def judge_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     ``base_failed`` marks texts of fewer than 50 words, and those of which more than half
     the words lie in repeated three-word windows. ``kept`` also asks that the compression
     ratio of the whole text lies in the band for its length, and that at most a quarter of
-    its chunks leave theirs. Null texts read as empty and fail. Null and repeated ids are
+    it lies in chunks that leave theirs. Null texts read as empty and fail. Null and repeated ids are
     passed on; other columns are ignored, whatever their names.
     """
     kind = docs.schema[id_column].dataType.simpleString()
