@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import textwrap
 from base64 import b64encode
 from math import log
 
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.benchmark_leaks import benchmark_leaks
 from tickloom.llm.bpe import bpe_decode, bpe_encode
+from tickloom.llm.license_texts import TEXTS
 from tickloom.llm.licenses import find_licenses
 from tickloom.llm.perplexity import WINDOW, judge_quality, kneser_ney, least_likely_windows
 from tickloom.llm.text_rules import judge_text
@@ -157,3 +159,17 @@ def test_licences_at_their_best_line(spark, no_docs):
     got = {(r.id, r.license, r.line) for r in find_licenses(rows).collect()}
     assert got == {(1, "MIT", 2), (2, "Apache-2.0", 0), (7, "MIT", 0), (None, "CC-BY-NC-4.0", 0)}
     assert find_licenses(no_docs).count() == 0
+
+
+def test_licences_wrapped_and_inside_paragraphs(spark):
+    rng, texts = random.Random(6), dict(TEXTS)
+    header = next(t for n, t in TEXTS if n == "GPL-2.0")
+    inside = lambda t: f"{prose(rng, 900)}\n{prose(rng, 40)} {t} {prose(rng, 700)}"
+    wrap = lambda t: "Some code\n\n" + "\n".join(f" * {x}" for x in textwrap.wrap(t, 60)) + f"\n{prose(rng, 200)}"
+    both = f"{prose(rng, 50)} Released under the MIT License. {prose(rng, 50)} Licensed under the Apache License, Version 2.0. {prose(rng, 9)}"
+    cases = [(wrap(texts["MIT"]), {("MIT", 3)}), (inside(texts["MIT"]), {("MIT", 2)}), (wrap(header), {("GPL-2.0", 3)}),
+             (wrap(texts["BSD-3-Clause"]), {("BSD-3-Clause", 3)}), (inside(texts["BSD-2-Clause"]), {("BSD-2-Clause", 2)}),
+             (both, {("MIT", 1), ("Apache-2.0", 1)}), (inside("We like the MIT library and its licensed books."), set())]
+    rows = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = find_licenses(rows).collect()
+    assert [{(r.license, r.line) for r in got if r.id == k} for k in range(len(cases))] == [found for _, found in cases]
