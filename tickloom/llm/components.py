@@ -1,4 +1,4 @@
-"""Connected components of a link table by alternating star contractions."""
+"""Connected components of a link table by alternating star contractions, and joins with classes of rows."""
 
 from __future__ import annotations
 
@@ -42,3 +42,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with the one row of their class, whose ``copies`` counts its rows.
+
+    A class may hold a third of all rows. Those that hold more than a thousandth, fewer than a
+    thousand by their count, are broadcast; the others are shuffled by key.
+    """
+    total = classes.agg(F.sum("copies")).first()[0] or 0
+    large = F.col("copies") * 1000 > total
+    most = F.broadcast(classes.where(large))
+    return rows.join(most, key).unionByName(
+        rows.join(most.select(key), key, "left_anti").join(classes.where(~large), key))
