@@ -71,18 +71,16 @@ def _fingerprints(shingle_words: int):
 
 
 def choose_vantage(points: np.ndarray, reach: int) -> tuple[np.uint64, int]:
-    """The vantage point and radius that split different points best: few of them near the border,
-    measured against the smaller side."""
-    best = None
+    """The vantage point and radius that leave the fewest pairs to compare on both sides,
+    those of visitors to the outer one included."""
+    best = np.inf, points[0], 0
     for vantage in points[::max(1, len(points) // VANTAGES)]:
-        within = np.cumsum(np.bincount(np.bitwise_count(points ^ vantage), minlength=65))
-        padded = np.concatenate([np.zeros(reach, within.dtype), within, np.full(reach, within[-1])])
-        border = padded[2 * reach:] - padded[:-2 * reach] if reach else np.zeros(65, np.int64)
-        smaller = np.minimum(within, len(points) - within)
-        cost = np.where(smaller > 0, border / np.maximum(smaller, 1), np.inf)
-        radius = int(np.argmin(cost))
-        if best is None or cost[radius] < best[0]:
-            best = cost[radius], vantage, radius
+        within = np.cumsum(np.bincount(np.bitwise_count(points ^ vantage), minlength=65)).astype(np.float64)
+        visitors = within - np.concatenate([np.zeros(reach), within[:65 - reach]])
+        outer = len(points) - within
+        pairs = within ** 2 + outer ** 2 + outer * visitors
+        radius = int(np.argmin(pairs))
+        best = min(best, (pairs[radius], vantage, radius))
     return best[1:]
 
 
