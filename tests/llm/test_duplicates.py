@@ -1,5 +1,6 @@
 import random
 
+from tickloom.llm import near_duplicates
 from tickloom.llm.components import connected_components
 from tickloom.llm.near_duplicates import fewest_matches, near_duplicate_groups
 from tickloom.llm.repeated_passages import remove_repeated_passages
@@ -68,3 +69,19 @@ def test_repeated_bytes_are_those_an_earlier_document_holds(docs, texts):
     assert got.pop(None) == (b"no id", 0)
     assert got == want and sum(n for _, n in want.values()) > 3000
     assert rows[0].block == 1 or rows[0].doc_id is None
+
+
+def test_rounds_and_blocks_find_the_same_groups(docs, monkeypatch):
+    def groups():
+        return sorted(near_duplicate_groups(docs, shingle_words=2).select("id", "component_id").collect())
+
+    want = groups()
+    for name, value in (("FULL", 0), ("MINORS", 1), ("OTHERS", 2)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    assert groups() == want
+
+
+def test_repeated_ids_share_a_group(spark):
+    rows = [(1, "one two three four"), (5, "one two three four"), (5, "five six seven eight"), (9, "five six seven eight"), (7, None)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (7, 7), (9, 1)]

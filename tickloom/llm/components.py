@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import checkpoint_root
+from tickloom.session import checkpoint_root, new_work_dir
 
 
 def _contract(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -55,3 +56,21 @@ def join_classes(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
     most = F.broadcast(classes.where(large))
     return rows.join(most, key).unionByName(
         rows.join(most.select(key), key, "left_anti").join(classes.where(~large), key))
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read back, so that their true size is known."""
+    path = f"{new_work_dir(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give linked rows ``a`` and ``b``, numbered as in ``roots``, the same, smallest root."""
+    while len(a):
+        a, b = roots[a], roots[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((above := roots[roots]) != roots).any():
+            roots[:] = above

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tickloom.llm.components import connected_components, join_classes
+from tickloom.llm.components import connected_components, join_classes, unite
 from tickloom.llm.hashing import PIECE, text_buffer
 from tickloom.session import checkpoint_root
 
@@ -31,7 +31,7 @@ VANTAGES = 8  # points tried as the vantage of a node
 MOST_SHARDS = 4096
 SAMPLED = 64  # fingerprints per shard that the upper nodes are fitted on
 
-Rows = np.ndarray
+Rows = np.ndarray  # row numbers
 Node = tuple[np.uint64, int, "Node | int", "Node | int"]
 
 
@@ -130,17 +130,6 @@ def _deal(tree: Node | int, reach: int):
     return run
 
 
-def unite(roots: np.ndarray, a: Rows, b: Rows) -> None:
-    """Give linked rows the same, smallest root."""
-    while len(a):
-        a, b = roots[a], roots[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while ((above := roots[roots]) != roots).any():
-            roots[:] = above
-
-
 def _search(reach: int):
     """Links each row of a shard with the first row that it is connected to there."""
     def run(shard: pa.Table) -> pa.Table:

@@ -2,11 +2,13 @@
 
 Documents with the same set of word shingles collapse to one member first. MinHash
 signatures are cut into bands; members that share a band are candidates, and each is
-compared with members chosen at random per shared band rather than with all of them.
+compared with one member chosen at random per shared band rather than with all of them.
 A comparison reads the two signatures batch by batch and stops as soon as the posterior
 chance that the sets are similar enough falls under ``miss``. Survivors are confirmed on
-the full shingle sets. Bands whose members then still lie in different groups are
-compared in full, so that no link is lost to the choice made before.
+the full shingle sets. Where a band's members then still lie in different groups, those
+outside the largest group meet newly chosen members, for as long as that joins most of
+them. What is left is compared in full, in blocks of a band's members that travel with
+their sets, so that no link is lost to the choice and no pair is written down.
 """
 
 from __future__ import annotations
@@ -16,17 +18,19 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.llm.components import connected_components
+from tickloom.llm.components import connected_components, join_classes, unite, written
 from tickloom.llm.hashing import RADIX, U64, hashed_words, list_column, mix
 from tickloom.session import checkpoint_root
 
 BANDS, ROWS_PER_BAND = 32, 5  # a pair at 0.8 shares no band with a chance of 3e-6
 BATCH = 32  # signature values compared before each look at the posterior
-HUBS = 3  # members of a band that all others of it are compared with first
+FULL = 256  # comparisons for each row of bands with several groups that are made without further rounds
+MINORS, OTHERS = 512, 4096  # members of a band that a task compares with each other
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -104,34 +108,61 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "bands"])
 
 
+def likely_pairs(left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose two signatures pass every look, and their numbers of matches."""
+    alive, matches, done = np.arange(len(right)), np.zeros(len(right), np.int64), 0
+    for n, fewest in limits:
+        matches[alive] += (left[alive if len(left) > 1 else slice(None), done:n] == right[alive, done:n]).sum(axis=1)
+        alive, done = alive[matches[alive] >= fewest], n
+    return alive, matches[alive]
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
 def _likely(limits: list[tuple[int, int]]) -> Callable:
     """Keeps the pairs whose signatures pass every look; adds their number of matches."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(len(batch), -1)
-                           for c in ("left", "right"))
-            alive, matches, done = np.arange(len(batch)), np.zeros(len(batch), np.int64), 0
-            for n, fewest in limits:
-                matches[alive] += (left[alive, done:n] == right[alive, done:n]).sum(axis=1)
-                alive, done = alive[matches[alive] >= fewest], n
+            alive, matches = likely_pairs(_signatures(batch.column("left")), _signatures(batch.column("right")), limits)
             kept = batch.select(["a", "b"]).take(pa.array(alive))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(matches[alive])], ["a", "b", "matches"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(matches)], ["a", "b", "matches"])
+    return read
+
+
+def _compare(limits: list[tuple[int, int]], percent: int) -> Callable:
+    """Compares minor members of a band with others of it on signatures, then on full sets. Links
+    each member with the first that it is connected to there."""
+    def read(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, component = block["id"].to_numpy(), block["component"].to_numpy()
+        signatures, sizes = _signatures(block["signature"]), pc.list_value_length(block["shingles"]).to_numpy()
+        shingles, place = np.unique(pc.list_flatten(block["shingles"]).to_numpy(), return_inverse=True)
+        starts, roots = np.concatenate([[0], np.cumsum(sizes)]), np.arange(len(ids))
+        asked = block["asked"].to_numpy()
+        others = np.flatnonzero(~asked)
+        for i in np.flatnonzero(asked):
+            open_ = others[(component[others] != component[i]) & (roots[others] != roots[i])]
+            open_ = open_[likely_pairs(signatures[i:i + 1], signatures[open_], limits)[0]]
+            held = np.zeros(len(shingles), bool)
+            held[place[starts[i]:starts[i + 1]]] = True
+            shared = np.array([np.count_nonzero(held[place[starts[j]:starts[j + 1]]]) for j in open_], np.int64)
+            linked = open_[shared * 100 >= (sizes[i] + sizes[open_] - shared) * percent]
+            unite(roots, np.full(len(linked), i), linked)
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
     return read
 
 
-def _links(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
-           miss: float, best_only: bool) -> DataFrame:
-    """The pairs ``a, b`` confirmed on full sets. ``best_only`` confirms only each a's likeliest b."""
-    signatures = members.select("id", "signature")
-    pairs = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-             .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b"))
+def _links(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, miss: float) -> DataFrame:
+    """The likeliest ``b`` of each ``a`` among the pairs, if confirmed on full sets."""
+    for side, signature in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(members.select(F.col("id").alias(side), F.col("signature").alias(signature)), side)
     likely = pairs.select("a", "b", "left", "right").mapInArrow(
         _likely(fewest_matches(percent / 100, miss)), "a long, b long, matches long")
-    if best_only:
-        likely = likely.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    likely = likely.select("a", "b").checkpoint()
-    asked = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(asked, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+    likely = written(likely.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b")), "likely-pairs")
+    sets = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, shingle_words)
     sides = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -139,6 +170,45 @@ def _links(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words:
             .where(F.col("shared") * 100 >= F.col("union") * percent).select("a", "b").checkpoint())
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Shingle sets of the given documents. ``ids`` come from a written table, whose size decides
+    whether they travel to the texts or meet them in a shuffle."""
+    return docs.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+
+
+def _compared_in_full(open_: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, miss: float) -> DataFrame:
+    """All links between minor members of bands and members of other groups there."""
+    open_ = written(open_, "open-bands")
+    sets = _sets_of(open_.select("id"), docs, shingle_words).join(members.select("id", "signature"), "id")
+    place = F.xxhash64("id", F.lit("block"))
+    rows, columns = F.ceil(F.col("minors") / MINORS).cast("int"), F.ceil(F.col("size") / OTHERS).cast("int")
+    asked = open_.where("minor").select(
+        "id", "band", "component", F.lit(True).alias("asked"), F.pmod(place, rows).cast("int").alias("row"),
+        F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
+    others = open_.select(
+        "id", "band", "component", F.lit(False).alias("asked"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
+        F.pmod(place, columns).cast("int").alias("column"))
+    return (asked.unionByName(others).join(sets, "id").groupBy("band", "row", "column")
+            .applyInArrow(_compare(fewest_matches(percent / 100, miss), percent), "a long, b long"))
+
+
+def _hubs(banded: DataFrame, round_: int) -> DataFrame:
+    """``band, hub``: a member chosen at random for each band, another in each round."""
+    return banded.groupBy("band").agg(F.min_by("id", F.struct(F.xxhash64("band", "id", F.lit(round_)), "id")).alias("hub"))
+
+
+def _open_bands(banded: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, band, component, minor, minors, size`` of the bands that hold several groups: ``minor``
+    tells the members outside the largest group, ``minors`` and ``size`` count these and all members."""
+    placed = (banded.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+              .select("id", "band", F.coalesce("component", "id").alias("component")))
+    groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = (groups.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"),
+                                        (F.sum("n") - F.max("n")).alias("minors")).where("minors > 0"))
+    return (placed.join(bands, "band").select("id", "band", "component", (F.col("component") != F.col("main")).alias("minor"),
+                                        "minors", "size").checkpoint())
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle_words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """One row per document: ``id, n_shingles, component_id, kept``.
@@ -152,49 +222,43 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     id are left out; repeated ids count as one document whose rows share a component.
     Other columns of ``docs`` are ignored, whatever their names.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     profiles = docs.mapInArrow(_profiles(shingle_words),
                                "id long, n_shingles long, digest binary, signature binary").checkpoint()
     classes = profiles.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")).checkpoint()
-    copies = profiles.select("id", "digest").join(
-        classes.where("copies > 1").select("digest", F.col("id").alias("first")), "digest").where("id <> first")
     members = classes.select("id", "signature")
+    search = members, docs, shingle_words, percent, miss
 
-    banded = members.mapInArrow(_bands, "id long, bands array<long>").select("id", F.explode("bands").alias("band"))
+    banded = members.select("id", "signature").mapInArrow(_bands, "id long, bands array<long>").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     banded = banded.join(shared, "band").checkpoint()
-    hubs = [F.min(F.struct(F.xxhash64("band", "id", F.lit(k)).alias("at"), "id"))["id"] for k in range(HUBS)]
-    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
-    first = (banded.join(hubs, "band").select(F.col("id").alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct())
-    links = _links(first, members, docs, shingle_words, percent, miss, best_only=True)
-    grouped = connected_components(links)
-
-    # What is left: bands that hold more than one group. Members outside the band's most
-    # frequent group meet every member of another group there.
-    placed = (banded.select("id", "band").join(grouped.withColumnRenamed("node", "id"), "id", "left")
-              .select("id", "band", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("band", "main"))
-    open_ = placed.join(mixed, "band").checkpoint()
-    block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(64))
-    minor = (open_.where("component <> main").groupBy("band", block.alias("block"))
-             .agg(F.collect_list(F.struct("id", "component")).alias("others")))
-    rest = (open_.join(minor.select("band", "others"), "band")
-            .select("id", F.filter("others", lambda o: o["component"] != F.col("component"))["id"].alias("others"))
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
-            .select("id", F.explode("others").alias("other"))
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
-    more = _links(rest, members, docs, shingle_words, percent, miss, best_only=False)
-
-    same = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
-    grouped = connected_components(links.unionByName(more).unionByName(same))
-    component = F.coalesce("component", "id")
-    return (profiles.select("id", "n_shingles").join(grouped.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")))
+    pairs = banded.join(_hubs(banded, 0), "band").where("id <> hub")
+    links = _links(pairs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), *search)
+
+    before, round_ = float("inf"), 1
+    while True:
+        open_ = _open_bands(banded, links)
+        rows, left = open_.agg(F.count("*"), F.coalesce(F.sum(F.when(F.col("minor"), F.col("size"))), F.lit(0))).first()
+        if left <= FULL * rows or 2 * left > before:
+            break
+        hubs = _hubs(open_, round_).join(open_.select("band", F.col("id").alias("hub"), F.col("component").alias("of")), ["band", "hub"])
+        pairs = open_.where("minor").join(hubs, "band").where("component <> of")
+        links = links.unionByName(_links(pairs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), *search))
+        before, round_ = left, round_ + 1
+    links = links.unionByName(_compared_in_full(open_, *search)).checkpoint()
+
+    repeated = profiles.groupBy("id").count().where("count > 1").select("id")
+    same = (profiles.join(repeated, "id").select("id", "digest").distinct()
+            .join(classes.select("digest", F.col("id").alias("first")), "digest").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    grouped = connected_components(links.unionByName(same)).withColumnRenamed("node", "id")
+    classes = classes.join(grouped, "id", "left").select(
+        "digest", "copies", F.coalesce("component", "id").alias("component_id")).checkpoint()
+    columns = ["id", "n_shingles", "component_id"]
+    alone = profiles.where("digest is null").join(grouped, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
+    return (join_classes(profiles.where("digest is not null").select("id", "n_shingles", "digest"), classes, "digest").select(columns)
+            .unionByName(alone.select(columns)).withColumn("kept", F.col("id") == F.col("component_id")))
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:
