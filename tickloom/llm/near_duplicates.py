@@ -96,16 +96,20 @@ def _profiles(shingle_words: int) -> Callable:
     return read
 
 
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One key per band of each signature."""
+    s = signatures.reshape(-1, BANDS, ROWS_PER_BAND)
+    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=U64), s.shape[:2])
+    for i in range(ROWS_PER_BAND):
+        keys = mix(keys * U64(RADIX) + s[:, :, i])
+    return keys.view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns signatures into one key per band."""
     for batch in batches:
-        s = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BANDS, ROWS_PER_BAND)
-        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=U64), s.shape[:2])
-        for i in range(ROWS_PER_BAND):
-            keys = mix(keys * U64(RADIX) + s[:, :, i])
+        keys = band_keys(_signatures(batch.column("signature")))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), list_column(keys.ravel().view(np.int64), np.full(len(s), BANDS), pa.int64())],
-            ["id", "bands"])
+            [batch.column("id"), list_column(keys.ravel(), np.full(len(keys), BANDS), pa.int64())], ["id", "bands"])
 
 
 def likely_pairs(left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,20 +135,48 @@ def _likely(limits: list[tuple[int, int]]) -> Callable:
     return read
 
 
+class Block:
+    """Members of one band: those ``asked``, and others that each of them is compared with."""
+
+    def __init__(self, rows: pa.Table, limits: list[tuple[int, int]]):
+        self.rows, self.limits = rows.combine_chunks(), limits
+        self.signatures, self.component = _signatures(rows["signature"]), rows["component"].to_numpy()
+        keys = band_keys(self.signatures)
+        self.keys, self.band = keys, rows["band"][0].as_py()
+        asked = rows["asked"].to_numpy()
+        self.asked, self.others = np.flatnonzero(asked), np.flatnonzero(~asked)
+
+    def likely(self, i: int) -> np.ndarray:
+        """Likely partners of row ``i`` in other groups, if this is the first band that they share."""
+        open_ = self.others[self.component[self.others] != self.component[i]]
+        first = np.argmax(self.keys[open_] == self.keys[i], axis=1)
+        open_ = open_[self.keys[i][first] == self.band]
+        return open_[likely_pairs(self.signatures[i:i + 1], self.signatures[open_], self.limits)[0]]
+
+
+def _hopeful(limits: list[tuple[int, int]]) -> Callable:
+    """The rows of a block that have a likely partner there: only their sets are needed."""
+    def read(rows: pa.Table) -> pa.Table:
+        block, kept = Block(rows, limits), np.zeros(len(rows), bool)
+        for i in block.asked:
+            partners = block.likely(i)
+            kept[partners] = True
+            kept[i] = len(partners) > 0
+        return block.rows.filter(pa.array(kept))
+    return read
+
+
 def _compare(limits: list[tuple[int, int]], percent: int) -> Callable:
-    """Compares minor members of a band with others of it on signatures, then on full sets. Links
-    each member with the first that it is connected to there."""
-    def read(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        ids, component = block["id"].to_numpy(), block["component"].to_numpy()
-        signatures, sizes = _signatures(block["signature"]), pc.list_value_length(block["shingles"]).to_numpy()
-        shingles, place = np.unique(pc.list_flatten(block["shingles"]).to_numpy(), return_inverse=True)
+    """Compares likely partners of a block on full sets. Links each member with the first that it
+    is connected to there."""
+    def read(rows: pa.Table) -> pa.Table:
+        block = Block(rows, limits)
+        ids, sizes = block.rows["id"].to_numpy(), pc.list_value_length(block.rows["shingles"]).to_numpy()
+        shingles, place = np.unique(pc.list_flatten(block.rows["shingles"]).to_numpy(), return_inverse=True)
         starts, roots = np.concatenate([[0], np.cumsum(sizes)]), np.arange(len(ids))
-        asked = block["asked"].to_numpy()
-        others = np.flatnonzero(~asked)
-        for i in np.flatnonzero(asked):
-            open_ = others[(component[others] != component[i]) & (roots[others] != roots[i])]
-            open_ = open_[likely_pairs(signatures[i:i + 1], signatures[open_], limits)[0]]
+        for i in block.asked:
+            open_ = block.likely(i)
+            open_ = open_[roots[open_] != roots[i]]
             held = np.zeros(len(shingles), bool)
             held[place[starts[i]:starts[i + 1]]] = True
             shared = np.array([np.count_nonzero(held[place[starts[j]:starts[j + 1]]]) for j in open_], np.int64)
@@ -177,9 +209,7 @@ def _sets_of(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _compared_in_full(open_: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, miss: float) -> DataFrame:
-    """All links between minor members of bands and members of other groups there."""
-    open_ = written(open_, "open-bands")
-    sets = _sets_of(open_.select("id"), docs, shingle_words).join(members.select("id", "signature"), "id")
+    """Links that tie all minor members of bands to the members of other groups that they are linked with there."""
     place = F.xxhash64("id", F.lit("block"))
     rows, columns = F.ceil(F.col("minors") / MINORS).cast("int"), F.ceil(F.col("size") / OTHERS).cast("int")
     asked = open_.where("minor").select(
@@ -188,8 +218,11 @@ def _compared_in_full(open_: DataFrame, members: DataFrame, docs: DataFrame, shi
     others = open_.select(
         "id", "band", "component", F.lit(False).alias("asked"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
         F.pmod(place, columns).cast("int").alias("column"))
-    return (asked.unionByName(others).join(sets, "id").groupBy("band", "row", "column")
-            .applyInArrow(_compare(fewest_matches(percent / 100, miss), percent), "a long, b long"))
+    limits, block = fewest_matches(percent / 100, miss), ["band", "row", "column"]
+    met = asked.unionByName(others).join(members.select("id", "signature"), "id")
+    hopeful = written(met.groupBy(block).applyInArrow(_hopeful(limits), met.schema), "hopeful-members")
+    sets = _sets_of(hopeful.select("id"), docs, shingle_words)
+    return hopeful.join(sets, "id").groupBy(block).applyInArrow(_compare(limits, percent), "a long, b long")
 
 
 def _hubs(banded: DataFrame, round_: int) -> DataFrame:
