@@ -203,9 +203,9 @@ def _links(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words:
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Shingle sets of the given documents. ``ids`` come from a written table, whose size decides
+    """Shingle sets of the given documents. The ids are written first, so that their size decides
     whether they travel to the texts or meet them in a shuffle."""
-    return docs.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+    return docs.join(written(ids.distinct(), "asked-ids"), "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
 
 
 def _compared_in_full(open_: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int, miss: float) -> DataFrame:
