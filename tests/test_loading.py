@@ -11,7 +11,7 @@ from tickloom.operators import store as S
 from tickloom.plans import loading_jobs as J
 from tickloom.session import new_work_dir
 from tickloom.sources import landed as L
-from tickloom.sources.tables import KLINE_COLUMNS, TRADE_COLUMNS, read_klines, read_table, read_trades
+from tickloom.sources.tables import KLINE_COLUMNS, KLINE_SCHEMA, TRADE_COLUMNS, read_klines, read_table, read_trades
 
 
 def _rows(df, cols):
@@ -101,6 +101,68 @@ def test_zip_files_are_loaded_and_damaged_ones_reported(spark):
                       (4, "unreadable", 0, 0), (5, "missing_column", 0, 0)]
 
 
+def _files(spark, files):
+    rows = [(k, name, k, content if isinstance(content, str) else base64.b64encode(content).decode()) for k, (name, content) in enumerate(files)]
+    return spark.createDataFrame(rows, "file_id long, name string, landed_ms long, content string")
+
+
+def test_damage_of_every_kind_gives_no_line(spark):
+    # made-up damage for the test: flags and methods set by hand in a good file, and texts that are no ZIP
+    good = _zip(b"a,b\n1,2\n" * 50)
+    entry = good.index(b"PK\x01\x02")
+
+    def changed(at, value):
+        out = bytearray(good)
+        for start in (6 + at, entry + 8 + at):  # the local header and the directory hold the same fields
+            out[start:start + 2] = value
+        return bytes(out)
+
+    broken = bytearray(good)
+    broken[40] ^= 255
+    bad = [changed(0, b"\x01\x00"), changed(2, b"\x63\x00"), bytes(broken), good[:60], b"", "<html>é</html>", "=", "\u20ac"]
+    files = _files(spark, [("x.zip", content) for content in [*bad, good]])
+    assert {r.archive for r in L.zipped_lines(files).collect()} == {str(len(bad))}
+
+
+def _named_zip(**members):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return out.getvalue()
+
+
+def test_kline_files_replace_history_and_are_reported(spark):
+    # made-up klines for the test
+    line = "{},1,2,0.5,1.5,{},59999,x,7,3,4,0\n".format
+    name = "aaa-1m-2025-02.zip"
+    files = [(name, _named_zip(**{"note.txt": line(0, 99), "aaa-1m-2025-02.csv": "open_time,open\n" + line(60000, 5) + line(60000, 6) + "120000,1,2"})),
+             (name, _named_zip(**{"aaa-1m-2025-02.csv": line(0, 8)})), ("bbb-1m-2025-02.zip", _named_zip(**{"note.txt": line(0, 1)})),
+             ("bbb-1m-2025-03.zip", "no file")]
+    history = spark.createDataFrame([("AAA", t, *[9.0] * 5, 1, 9.0, 1, 9.0, 9.0, "h") for t in (0, 60000, 180000)], KLINE_SCHEMA)
+    folder = new_work_dir(spark, "t")
+    merged = J.merge_kline_files(history, _files(spark, files), folder)
+    assert _rows(merged, ["symbol", "open_time", "volume", "quote_asset_volume", "ignore"]) == [
+        ("AAA", 0, 8.0, None, "0"), ("AAA", 60000, 6.0, None, "0"), ("AAA", 180000, 9.0, 9.0, "h")]
+    assert _rows(J.merge_kline_files(merged, _files(spark, files), f"{folder}/again"), KLINE_COLUMNS[:6]) == _rows(merged, KLINE_COLUMNS[:6])
+    assert _rows(spark.read.parquet(f"{folder}/report"), ["file_id", "status", "n_rows"]) == [
+        (0, "ok", 2), (1, "ok", 1), (2, "unusable", 0), (3, "unusable", 0)]
+
+
+def test_stored_kline_files_brute_force(spark, sf0001):
+    want = {(r.symbol, r.open_time): r.close for r in read_klines(spark, sf0001).collect()}
+    for r in read_table(spark, sf0001, "kline_files").orderBy("file_id").collect():
+        try:
+            text = zipfile.ZipFile(io.BytesIO(base64.b64decode(r.content))).read(r.name.replace(".zip", ".csv")).decode()
+        except Exception:
+            continue
+        for fields in (x.split(",") for x in text.splitlines()):
+            if len(fields) >= 12 and fields[0].strip().isdigit():
+                want[r.name.split("-1m-")[0].upper(), int(fields[0])] = float(fields[4])
+    got = {(r.symbol, r.open_time): r.close for r in J.load_kline_files(spark, sf0001).collect()}
+    assert got == want and len(want) > read_klines(spark, sf0001).count()
+
+
 def test_unusable_archives_are_set_aside(spark, sf0001):
     lines, path = read_table(spark, sf0001, "trade_archive"), os.path.join(new_work_dir(spark, "t"), "quarantine")
     J.quarantine_archives(lines, path)

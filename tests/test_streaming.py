@@ -96,3 +96,18 @@ def test_stream_cvd_equals_batch(spark, sf0001):
     assert len(g) == len(w)
     for a, b in zip(g, w):
         assert a[:2] == b[:2] and all(abs(x - y) < 1e-6 for x, y in zip(a[2:], b[2:]))
+
+
+def test_candles_take_the_first_copy_whatever_file_holds_it(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(live, "ROWS_PER_FILE", 40)
+    messages = read_table(spark, sf0001, "market_messages").withColumn("msg_id", F.col("msg_id") * 1000)
+    # later copies made up for the test: the same trades with another price, some files further on
+    copies = messages.withColumns({"msg_id": F.col("msg_id") + 77_500, "body": F.regexp_replace("body", '"p": ?"', '"p":"9')})
+    both, work = messages.unionByName(copies), new_work_dir(spark, "copies")
+    files = live.stage_messages(both, f"{work}/landed", 2)
+    assert files > 5
+    live.stream_candles(spark, f"{work}/landed", f"{work}/bars", f"{work}/checkpoint", files_per_batch=files)
+    want = B.candles(live.keep_first_copies(L.message_trades(both)))
+    cols = ["symbol", "minute_ts", "open", "high", "low", "close"]
+    assert _rows(live.latest_bars(spark, f"{work}/bars"), cols) == _rows(want, cols)
+    assert _rows(want, cols) == _rows(B.candles(_first_copies(spark, sf0001)), cols) != []

@@ -9,12 +9,13 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.exprs import norm_symbol
 from tickloom.operators import bars as B
 from tickloom.operators import store as S
+from tickloom.operators.carry import carry_history, numbered
 from tickloom.operators.ranges import range_semi_join
 from tickloom.session import apply_job_conf, new_work_dir
 from tickloom.sources import landed as L
@@ -41,8 +42,11 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_trade_archives(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                         end_ms: int | None = None) -> DataFrame:
-    """Typed trades from landed daily trade archives (usable archives only)."""
-    t = L.archive_trades(_lines(spark, data_dir, "trade_archive"), start_ms, end_ms)
+    """Typed trades from landed daily trade archives (usable archives only). Archives that
+    lack a required column or any line are set aside with the reason."""
+    lines = _lines(spark, data_dir, "trade_archive")
+    quarantine_archives(lines, os.path.join(new_work_dir(spark, "read-trades"), "quarantine"))
+    t = L.archive_trades(lines, start_ms, end_ms)
     return t.select("archive", "symbol", "trade_id", "price", "qty", "ts_ms", "is_buyer_maker")
 
 
@@ -155,20 +159,42 @@ def kline_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def kline_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge usable kline archives into the per-symbol CSV history and read it back.
 
-    Corrupt and empty archives contribute no rows (their lines are not klines);
-    the report of skipped archives is :func:`read_kline_archives`. Re-running
-    on the written output with the same archives leaves it unchanged.
+    Corrupt and empty archives contribute no rows (their lines are not klines); a report
+    written beside the history names them. Re-running on the written output with the same
+    archives leaves it unchanged.
     """
     apply_job_conf(spark)
     lines = read_table(spark, data_dir, "kline_archive")
-    usable = L.kline_archive_report(lines).where(F.col("status") == "ok").select("archive")
-    parsed = L.kline_rows(lines).join(usable, "archive", "left_semi")
-    path = os.path.join(new_work_dir(spark, "kline-history"), "klines")
+    work = new_work_dir(spark, "kline-history")
+    L.kline_archive_report(lines).write.parquet(f"{work}/report")
+    parsed = L.kline_rows(lines).join(spark.read.parquet(f"{work}/report").where("status = 'ok'"), "archive", "left_semi")
+    path = f"{work}/klines"
     merged = S.materialize(merge_klines(read_klines(spark, data_dir), parsed))
     write_kline_csv(merged, path)
     return read_kline_csv(spark, path)
 
 
+def merge_kline_files(history: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Kline history with the klines of landed ZIP files, the file that landed last winning.
+
+    Writes one CSV per symbol to ``klines`` in ``folder`` and each file's status and number of
+    rows to ``report``. Returns the merged history read back.
+    """
+    parsed = L.file_klines(files)
+    parsed = parsed.withColumn("archive", F.lpad(F.col("file_id").cast("string"), 20, "0"))
+    counts = parsed.groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    (files.select("file_id", "name").join(counts, "file_id", "left").fillna(0, ["n_rows"])
+     .withColumn("status", F.when(F.col("n_rows") > 0, "ok").otherwise("unusable")).write.parquet(f"{folder}/report"))
+    write_kline_csv(merge_klines(history, parsed.where("open_time is not null")), f"{folder}/klines")
+    return read_kline_csv(history.sparkSession, f"{folder}/klines")
+
+
+def load_kline_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed monthly ZIP files of klines into the per-symbol kline history."""
+    apply_job_conf(spark)
+    return merge_kline_files(read_klines(spark, data_dir), read_table(spark, data_dir, "kline_files"), new_work_dir(spark, "kline-files"))
+
+
 def archive_incoming(lines: DataFrame) -> DataFrame:
     """Archive trades with their precedence: the archive name sorting last wins,
     then the later line."""
@@ -323,3 +349,46 @@ def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine_archives(lines, os.path.join(new_work_dir(spark, "backfill"), "quarantine"))
     backfill_into(bars, lines, read_table(spark, data_dir, "trade_pages"), read_table(spark, data_dir, "range_requests"), load=1)
     return bars.store.read()
+
+
+def loads_of_trades(archive_lines: DataFrame, pages: DataFrame, messages: DataFrame, files: DataFrame, batch_rows: int) -> DataFrame:
+    """All landed trades with the load that brought them, as :func:`carry_history` reads them.
+
+    A symbol's loads are its archives by name, its pages in order, groups of ``batch_rows``
+    of its live messages, and its ZIP files as they landed.
+    """
+    def load(rows: DataFrame, kind: str, name: Column, line: str, tier: int, *order: Column) -> DataFrame:
+        place = F.struct(*S.precedence(tier, *order))
+        return rows.select("symbol", "trade_id", "qty", "ts_ms", "is_buyer_maker", F.lit(kind).alias("kind"),
+                           name.cast("string").alias("load"), place.alias("place"), F.col(line).cast("long").alias("line"))
+
+    live = numbered(L.message_trades(messages), "symbol", "msg_id").withColumn("batch", F.floor(F.col("number") / batch_rows))
+    first = F.min("msg_id").over(Window.partitionBy("symbol", "batch"))
+    zipped = L.file_trades(files, L.zipped_lines(files)).where("whole")
+    return reduce(DataFrame.unionByName, [
+        load(L.archive_trades(archive_lines), "archive", F.col("archive"), "line_no", TIER_ARCHIVE, F.col("archive")),
+        load(L.page_trades(pages), "page", F.col("page_id"), "item_no", TIER_PAGE, None, F.col("page_no"), F.col("page_id")),
+        load(live.withColumn("first", first), "live", F.col("first"), "msg_id", TIER_MESSAGE, None, F.col("batch")),
+        load(zipped, "file", F.col("file_id"), "line_no", TIER_FILE, None, F.col("file_id"))])
+
+
+def cvd_carry_history(spark: SparkSession, data_dir: str, batch_rows: int = 1000) -> DataFrame:
+    """Audit trail of each symbol's CVD carry over every archive, page, live batch and ZIP file.
+
+    Writes the history and, from its last rows, the carry of each symbol; returns the history.
+    """
+    apply_job_conf(spark)
+    tables = (read_table(spark, data_dir, t) for t in ("trade_archive", "trade_pages", "market_messages", "trade_files"))
+    return write_carry_history(read_trades(spark, data_dir), loads_of_trades(*tables, batch_rows), new_work_dir(spark, "carry-history"))
+
+
+def write_carry_history(stored: DataFrame, loaded: DataFrame, folder: str) -> DataFrame:
+    """Write ``history`` and ``carry`` (``symbol, last_cvd, last_ts_ms``, symbols without loads
+    included) to ``folder``, and return the history read back."""
+    spark = stored.sparkSession
+    carry_history(stored, loaded).write.parquet(f"{folder}/history")
+    history = spark.read.parquet(f"{folder}/history")
+    last = history.groupBy("symbol").agg(F.max_by(F.struct("cvd_after", "last_ts_after"), "seq").alias("last"))
+    untouched = B.cvd_state(stored.join(last, "symbol", "left_anti"))
+    last.select("symbol", "last.*").toDF(*untouched.columns).unionByName(untouched).write.parquet(f"{folder}/carry")
+    return history

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import binascii
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -131,19 +132,25 @@ def archive_trades(lines: DataFrame, start_ms: int | None = None,
     return out
 
 
+# What damaged files raise: not base64, no ZIP, broken, encrypted or compressed in an unknown way.
+DAMAGE = (ValueError, zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, NotImplementedError)
+
+
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each file's first member, in pieces. Damaged files give no line."""
+    """The lines of one member of each file, in pieces: the named one, or the first where no name
+    is given. Files that are damaged or lack the member give no line."""
     for batch in batches:
-        for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+        for file_id, content, wanted in zip(batch.column("file_id").to_pylist(), batch.column("content"), batch.column("member").to_pylist()):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(binascii.a2b_base64(content.as_py() or "")))
-                member = next(iter(archive.namelist()), None)
-                if member is None:
+                names = archive.namelist()
+                member = wanted or next(iter(names), None)
+                if member not in names:
                     continue
                 with archive.open(member) as raw:  # the checksum comes last: read once before any line counts
                     while raw.read(1 << 20):
                         pass
-            except (zipfile.BadZipFile, zlib.error, binascii.Error, EOFError):
+            except DAMAGE:
                 continue
             with archive.open(member) as raw:
                 lines = enumerate(io.TextIOWrapper(raw, encoding="utf-8", errors="replace"))
@@ -153,10 +160,13 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "line": pa.array([x.rstrip("\r\n") for _, x in piece], pa.string())})
 
 
-def zipped_lines(files: DataFrame) -> DataFrame:
+def zipped_lines(files: DataFrame, member: Column | None = None) -> DataFrame:
     """``archive, line_no, line`` of landed ZIP files (``file_id``, base64 ``content``), where
-    ``archive`` is the file's id. Files are spread over tasks and unpacked there."""
-    lines = files.select("file_id", "content").repartition("file_id").mapInArrow(_unzip, "file_id long, line_no int, line string")
+    ``archive`` is the file's id. Files are spread over tasks and unpacked there. ``member``
+    names the member to read; without it the first one counts."""
+    member = F.lit(None).cast("string") if member is None else member
+    lines = (files.select("file_id", "content", member.alias("member")).repartition("file_id")
+             .mapInArrow(_unzip, "file_id long, line_no int, line string"))
     return lines.select(F.col("file_id").cast("string").alias("archive"), "line_no", "line")
 
 
@@ -184,13 +194,13 @@ def page_trades(pages: DataFrame) -> DataFrame:
     """
     elems = pages.select(
         "page_id", "page_no", norm_symbol("symbol").alias("symbol"),
-        F.explode(F.from_json("body", "array<map<string,string>>")).alias("m"))
+        F.posexplode(F.from_json("body", "array<map<string,string>>")).alias("item_no", "m"))
 
     def pick(names: list[str]) -> Column:
         return F.coalesce(*[F.col("m").getItem(n) for n in names])
 
     return elems.select(
-        "page_id", "page_no", "symbol",
+        "page_id", "page_no", "item_no", "symbol",
         pick(PAGE_FIELDS["trade_id"]).try_cast("bigint").alias("trade_id"),
         pick(PAGE_FIELDS["price"]).try_cast("double").alias("price"),
         pick(PAGE_FIELDS["qty"]).try_cast("double").alias("qty"),
@@ -250,6 +260,14 @@ def kline_rows(lines: DataFrame) -> DataFrame:
                     F.regexp_extract("archive", KLINE_ARCHIVE_NAME, 1).alias("symbol"), *cols))
 
 
+def file_klines(files: DataFrame) -> DataFrame:
+    """Typed kline rows of landed monthly ZIP files (``file_id, name, content``), from the member
+    named like the file with ``.csv`` for ``.zip``; the symbol comes from the file's name."""
+    names = files.select("file_id", F.upper(F.substring_index("name", "-1m-", 1)).alias("symbol"))
+    lines = zipped_lines(files, F.regexp_replace("name", r"\.zip$", ".csv"))
+    return kline_rows(lines).drop("symbol").withColumn("file_id", F.col("archive").cast("bigint")).drop("archive").join(names, "file_id")
+
+
 def kline_archive_report(lines: DataFrame) -> DataFrame:
     """Per kline archive: symbol, month, status (ok, header_only, corrupt) and row count."""
     f = F.split("line", ",")
