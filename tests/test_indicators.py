@@ -1,6 +1,9 @@
 import math
+import random
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tickloom.operators import indicators as I
@@ -147,3 +150,48 @@ def test_moments_population_formulas(spark):
     assert r.skew_log == pytest.approx(m3 / m2 ** 1.5)
     assert r.kurt_log == pytest.approx(m4 / m2 ** 2 - 3)
     assert r.max_move == 0.04
+
+
+def test_recurrences_equal_plain_loops(spark):
+    rng = random.Random(8)
+    rows, want = [], {}
+    for symbol in ("A", "B", "C"):
+        x = fast = slow = None
+        for t in range(4000):
+            # long stretches without a move, where both averages come close to each other
+            x = 100.0 if x is None else x + (rng.choice([-0.5, 0.5]) if rng.random() < (0.3 if t % 900 < 500 else 0.01) else 0)
+            fast = x if fast is None else fast + 2 / 26 * (x - fast)
+            slow = x if slow is None else slow + 2 / 101 * (x - slow)
+            rows.append((symbol, t, x))
+            want[symbol, t] = fast, slow
+    rows += [("D", t, 0.1) for t in range(50)]
+    want |= {("D", t): (0.1, 0.1) for t in range(50)}
+    got = I.crossover_signal(I.ema_pair(spark.createDataFrame(rows, "symbol string, open_time long, close double"))).collect()
+    assert len(got) == len(want)
+    for r in got:
+        fast, slow = want[r.symbol, r.open_time]
+        assert abs(r.ema_fast - fast) < 1e-9 and abs(r.ema_slow - slow) < 1e-9
+        assert r.signal == (fast > slow) - (fast < slow) or abs(fast - slow) < 1e-12
+
+
+def test_windows_of_any_length_and_large_prices(spark):
+    rng = random.Random(9)
+    rows, want = [], {}
+    for run, window in enumerate([1, 2, 7, 50, 333, 0, None]):
+        x, closes = 1e8, []
+        for t in range(400):
+            x += 0 if 100 < t < 170 else rng.gauss(0, 0.5)
+            closes.append(x)
+            rows.append((run, t, x, window))
+            last = closes[-window:] if window and len(closes) >= window else None
+            want[run, t] = last and (statistics.fmean(last), statistics.stdev(last) if window > 1 else None)
+    bars = spark.createDataFrame(rows, "run_id long, open_time long, close double, z_window int")
+    for r in I.with_zscore(bars, "run_id", F.col("z_window")).collect():
+        mean, sd = want[r.run_id, r.open_time] or (None, None)
+        assert (r.mean is None, r.sd is None) == (mean is None, sd is None), (r, mean, sd)
+        assert mean is None or r.mean == pytest.approx(mean, rel=1e-12)
+        assert sd is None or r.sd == pytest.approx(sd, rel=1e-9, abs=1e-9)
+        assert r.z == (pytest.approx((r.close - mean) / sd, rel=1e-5, abs=1e-6) if sd else None)
+    alone = I.rolling_zscore(bars.where("run_id = 2"), "run_id", 7).collect()
+    assert [r.sd for r in sorted(alone, key=lambda r: r.open_time)][:6] == [None] * 6
+    assert all(r.sd == pytest.approx(want[2, r.open_time][1], rel=1e-9, abs=1e-9) for r in alone if r.open_time > 5)

@@ -56,6 +56,48 @@ def crossover_signal(with_ema: DataFrame) -> DataFrame:
     return with_ema.withColumn("signal", sig.cast("int"))
 
 
+def _moments(frame: Window) -> Column:
+    """Count, mean, sum of squared distances from it, and extremes of close over a frame. The mean
+    is counted from the block's first close, which keeps small moves of large prices exact."""
+    n, moved = F.count("close").over(frame), F.col("close") - F.col("_from")
+    return F.struct(n.alias("n"), F.col("_from").alias("from"), F.avg(moved).over(frame).alias("moved"),
+                    (F.var_pop(moved).over(frame) * n).alias("squares"),
+                    F.min("close").over(frame).alias("low"), F.max("close").over(frame).alias("high"))
+
+
+def with_zscore(bars: DataFrame, key: str, window: int | Column, order: str = "open_time") -> DataFrame:
+    """Adds mean, sample standard deviation and z of close over the last ``window`` rows, which
+    may differ between series.
+
+    Rows are cut into blocks as long as the window, so a window is the end of one block and the
+    start of the next. Moments from each row to both ends of its block are running values, and
+    two of them joined give any window: a row costs the same whatever the window's length.
+    """
+    size = F.lit(window) if isinstance(window, int) else F.when(window > 0, window)
+    rows = (bars.withColumn("_n", F.row_number().over(_w(key, order))).withColumn("_size", size)
+            .withColumn("_block", F.floor((F.col("_n") - 1) / F.col("_size"))))
+    block = Window.partitionBy(key, "_block")
+    rows = (rows.withColumn("_from", F.first("close").over(block.orderBy(order)))
+            .withColumn("_new", _moments(block.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_old", _moments(block.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0))))
+    if isinstance(window, int):
+        rows = rows.withColumn("_old", F.lag("_old", window - 1).over(_w(key, order)))
+    else:
+        ends = rows.where("_size is not null").select(key, (F.col("_n") + F.col("_size") - 1).alias("_n"), "_old")
+        rows = rows.drop("_old").join(ends, [key, "_n"], "left")
+    whole = F.col("_n") % F.col("_size") == 0  # the window is a block
+    new, old = F.col("_new"), F.col("_old")
+    apart = (new["from"] - old["from"]) + (new["moved"] - old["moved"])
+    mean = F.when(whole, new["from"] + new["moved"]).otherwise(old["from"] + (old["moved"] + apart * new["n"] / F.col("_size")))
+    squares = F.when(whole, new["squares"]).otherwise(new["squares"] + old["squares"] + apart * apart * new["n"] * old["n"] / F.col("_size"))
+    flat = F.least(new["low"], old["low"]) == F.greatest(new["high"], old["high"])
+    full = F.col("_n") >= F.col("_size")
+    out = (rows.withColumn("mean", F.when(full, F.when(flat, new["low"]).otherwise(mean)))
+           .withColumn("sd", F.when(full & (F.col("_size") > 1), F.when(flat, 0.0).otherwise(F.sqrt(squares / (F.col("_size") - 1)))))
+           .drop("_n", "_size", "_block", "_from", "_new", "_old"))
+    return out.withColumn("z", F.when(F.col("sd") != 0, (F.col("close") - F.col("mean")) / F.col("sd")))
+
+
 def rolling_zscore(bars: DataFrame, key: str = "symbol", window: int = Z_WINDOW,
                    order: str = "open_time") -> DataFrame:
     """Mean, sample standard deviation and z of close over the last ``window`` rows.
@@ -64,12 +106,7 @@ def rolling_zscore(bars: DataFrame, key: str = "symbol", window: int = Z_WINDOW,
     """
     if window < 1:
         raise ValueError("window must be positive")
-    w = _w(key, order).rowsBetween(-(window - 1), 0)
-    full = F.count(F.lit(1)).over(w) == window
-    mean = F.when(full, F.avg("close").over(w))
-    sd = F.when(full, F.stddev_samp("close").over(w))
-    out = bars.withColumn("mean", mean).withColumn("sd", sd)
-    return out.withColumn("z", F.when(F.col("sd") != 0, (F.col("close") - F.col("mean")) / F.col("sd")))
+    return with_zscore(bars, key, window, order)
 
 
 def returns(bars: DataFrame, key: str = "symbol", order: str = "open_time") -> DataFrame:
