@@ -17,6 +17,14 @@ from tickloom.llm.bpe import bpe_encode
 from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.perplexity import judge_quality, trusted_documents
 from tickloom.llm.repeated_passages import remove_repeated_passages
+from tickloom.session import new_work_dir
+
+# One whole UTF-8 character, or a run of ASCII, as the first group; else a stray byte. Each
+# character of the searched string stands for one byte.
+CHARACTER_OR_STRAY_BYTE = (
+    r"([\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+    r"|\xF4[\x80-\x8F][\x80-\xBF]{2})|[\x80-\xFF]")
 
 
 def _only(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -35,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; halves of characters at a cut are dropped."""
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    text = F.regexp_replace(F.decode("kept", "ISO-8859-1"), CHARACTER_OR_STRAY_BYTE, "$1")
+    text = F.encode(text, "ISO-8859-1").cast("string")
     cut = remove_repeated_passages(docs)
     changed = F.size("removed") > 0
     return (cut.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
@@ -65,8 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+    """Apply all stages to the documents of ``data_dir``.
+
+    What a stage keeps is written to a new folder under ``spark.checkpoint.dir`` and read
+    back by the next one, so no stage repeats the work of those before it.
+    """
+    folder = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
+    for number, (_, stage) in enumerate(STAGES):
+        if number:
+            docs.write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
         docs = stage(spark, docs, data_dir)
     return docs

@@ -25,6 +25,8 @@ ORDER = 4
 EDGE = 0xFF  # stands before the text; no UTF-8 text holds it
 QUANTILE = 0.995
 WINDOW = 5  # bytes
+MIN_BLOCKS = 12
+SPREAD = 0x9E37  # spreads sequences over parts
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -68,7 +70,7 @@ def _ask(parts: int):
         keys = (keys >> 33 << 32) | (keys & 0xFFFFFFFF)
         keys, inverse = np.unique(keys, return_inverse=True)
         counts = np.bincount(inverse, counts, len(keys)).astype(np.int64)
-        part = (keys * 0x9E3779B1 >> 20) % parts
+        part = (keys & 0xFFFFFFFF) * SPREAD % parts
         order = np.argsort(part, kind="stable")
         part, sizes = np.unique(part, return_counts=True)
         block = docs.column("block")[0].as_py() if len(docs) else 0
@@ -83,12 +85,10 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Total count of each sequence in one part."""
+    """Total count of each sequence of one part."""
     keys, inverse = np.unique(_flat(table, "keys").astype(np.int64), return_inverse=True)
     counts = np.bincount(inverse, _flat(table, "counts"), len(keys)).astype(np.int64)
-    part = table.column("part")[0].as_py() if len(table) else 0
-    return pa.table({"part": np.full(len(keys), part, dtype=np.int64), "fold": keys >> 32,
-                     "sequence": keys & 0xFFFFFFFF, "seen": counts})
+    return pa.table({"fold": keys >> 32, "sequence": keys & 0xFFFFFFFF, "seen": counts})
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
@@ -143,7 +143,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         lowest[low:low + len(lengths)] = least_likely_windows(sums, rows)
     lengths = np.diff(offsets)
     perplexity = np.exp(-total / np.maximum(lengths, 1))
-    return pa.table({"id": ids, "n_bytes": lengths, "perplexity": pa.array(perplexity, mask=lengths == 0),
+    return pa.table({"id": ids, "language": docs.column("language"), "n_bytes": lengths, "perplexity": pa.array(perplexity, mask=lengths == 0),
                      "worst": pa.array(np.exp(-lowest), mask=lengths == 0)})
 
 
@@ -201,27 +201,25 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
     there is no limit, and every text with words in it is kept. Rows without an id are left
     out; rows that repeat an id are judged one by one. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"),
-                       F.col(f"`{language_column}`").alias("language")).where("id is not null")
+                       F.col(f"`{language_column}`").cast("string").alias("language")).where("id is not null")
     trusted = trusted.select(F.col(f"`{id_column}`").cast("long").alias("id")).where("id is not null").distinct()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = next_prime(max(parts // 2, size // BLOCK_BYTES))
+    blocks = next_prime(max(MIN_BLOCKS, size // BLOCK_BYTES))
+    parts = next_prime(max(MIN_BLOCKS, blocks // 4))
     block = F.pmod("id", F.lit(blocks)).alias("block")
-    texts = docs.select("id", "text", block)
-
-    asked = texts.groupBy("block").cogroup(trusted.select("id", block).groupBy("block")).applyInArrow(
-        _ask(parts), "part long, block long, keys array<long>, counts array<long>").checkpoint()
-    counts = asked.select("part", "keys", "counts").groupBy("part").applyInArrow(
-        _add_up, "part long, fold long, sequence long, seen long").checkpoint()
-    model = counts.join(kneser_ney(counts), ["fold", "sequence"]).select("part", "fold", "sequence", "log_probability")
-    answers = asked.select("part", "block", "keys").groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
-        _answer, "block long, keys array<long>, logs array<float>")
-    scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "id long, n_bytes long, perplexity double, worst double").checkpoint()
-
-    scores = scores.join(docs.select("id", "language").distinct(), "id")
+    texts = docs.select("id", "language", "text", block).groupBy("block")
+
+    # One plan up to the scores, so that both readers of the texts, and both readers of what
+    # the blocks ask for, share one shuffle each.
+    asked = texts.cogroup(trusted.select("id", block).groupBy("block")).applyInArrow(
+        _ask(parts), "part long, block long, keys array<long>, counts array<long>").groupBy("part")
+    counts = asked.applyInArrow(_add_up, "fold long, sequence long, seen long")
+    model = kneser_ney(counts).withColumn("part", F.col("sequence") * SPREAD % parts)
+    answers = asked.cogroup(model.groupBy("part")).applyInArrow(_answer, "block long, keys array<long>, logs array<float>")
+    scores = texts.cogroup(answers.groupBy("block")).applyInArrow(
+        _score, "id long, language string, n_bytes long, perplexity double, worst double").checkpoint()
+
     known = scores.join(trusted, "id", "left_semi").where("perplexity is not null")
     limits, overall = (known.groupBy(*by).agg(*(F.percentile_approx(x, quantile, 100_000).alias(f"{name}_{x}")
                                                 for x in ("perplexity", "worst"))) for name, by in (("own", ["language"]), ("overall", [])))
