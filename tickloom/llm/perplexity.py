@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.hashing import PIECE, list_column, row_groups, text_buffer
@@ -70,37 +71,38 @@ def _ask(parts: int):
         keys = (keys >> 33 << 32) | (keys & 0xFFFFFFFF)
         keys, inverse = np.unique(keys, return_inverse=True)
         counts = np.bincount(inverse, counts, len(keys)).astype(np.int64)
-        part = (keys & 0xFFFFFFFF) * SPREAD % parts
+        sequences, fold = keys & 0xFFFFFFFF, keys >> 32
+        part = sequences * SPREAD % parts * 2 + fold  # a part holds sequences of one fold
         order = np.argsort(part, kind="stable")
         part, sizes = np.unique(part, return_counts=True)
         block = docs.column("block")[0].as_py() if len(docs) else 0
         return pa.table({"part": part, "block": np.full(len(part), block, dtype=np.int64),
-                         "keys": list_column(keys[order], sizes, pa.int64()),
-                         "counts": list_column(counts[order], sizes, pa.int64())})
+                         "sequences": list_column(sequences[order].astype(np.uint32).view(np.int32), sizes, pa.int32()),
+                         "counts": list_column(counts[order], sizes, pa.int32())})
     return read
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in table.column(name).chunks)])
+def _flat(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(c.flatten().to_numpy().view(kind) for c in table.column(name).chunks)])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Total count of each sequence of one part."""
-    keys, inverse = np.unique(_flat(table, "keys").astype(np.int64), return_inverse=True)
-    counts = np.bincount(inverse, _flat(table, "counts"), len(keys)).astype(np.int64)
-    return pa.table({"fold": keys >> 32, "sequence": keys & 0xFFFFFFFF, "seen": counts})
+    sequences, inverse = np.unique(_flat(table, "sequences", np.uint32), return_inverse=True)
+    counts = np.bincount(inverse, _flat(table, "counts", np.int32), len(sequences)).astype(np.int64)
+    fold = table.column("part")[0].as_py() & 1 if len(table) else 0
+    return pa.table({"fold": np.full(len(sequences), fold, dtype=np.int64), "sequence": sequences.astype(np.int64), "seen": counts})
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The log-probabilities that each block asked for."""
-    keys = (model.column("fold").to_numpy() << 32) | model.column("sequence").to_numpy()
-    order = np.argsort(keys)
-    keys, logs = keys[order], model.column("log_probability").to_numpy()[order]
-    wanted = asked.column("keys").combine_chunks()
-    wanted = pa.concat_arrays(wanted.chunks) if isinstance(wanted, pa.ChunkedArray) else wanted
-    flat = wanted.flatten().to_numpy()
-    return pa.table({"block": asked.column("block"), "keys": wanted, "logs": list_column(
-        logs[np.searchsorted(keys, flat)].astype(np.float32), wanted.value_lengths().to_numpy(), pa.float32())})
+    known = model.column("sequence").to_numpy()
+    order = np.argsort(known)
+    known, logs = known[order], model.column("log_probability").to_numpy()[order]
+    at = np.searchsorted(known, _flat(asked, "sequences", np.uint32))
+    sizes = pc.list_value_length(asked.column("sequences")).to_numpy()
+    return pa.table({"block": asked.column("block"), "fold": pc.bit_wise_and(asked.column("part"), 1),
+                     "sequences": asked.column("sequences"), "logs": list_column(logs[at].astype(np.float32), sizes, pa.float32())})
 
 
 def least_likely_windows(sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -124,7 +126,8 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     log-probabilities stand in one table per fold, whose rows are first halves of sequences
     and whose columns second ones."""
     ids, (data, offsets) = docs.column("id").to_numpy(), text_buffer(docs.column("text"))
-    keys, logs = _flat(answers, "keys").astype(np.int64), _flat(answers, "logs").astype(np.float32)
+    keys, logs = _flat(answers, "sequences", np.uint32).astype(np.int64), _flat(answers, "logs", np.float32)
+    folds = np.repeat(answers.column("fold").to_numpy(), pc.list_value_length(answers.column("sequences")).to_numpy())
     halves = [np.zeros(1 << 16, dtype=np.int64) for _ in range(2)]
     sizes = []
     for half, shift in zip(halves, (16, 0)):
@@ -132,7 +135,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         half[present] = np.arange(len(present))
         sizes.append(len(present))
     table = np.zeros((2, *sizes), dtype=np.float32)
-    table[keys >> 32, halves[0][keys >> 16 & 0xFFFF], halves[1][keys & 0xFFFF]] = logs
+    table[folds, halves[0][keys >> 16], halves[1][keys & 0xFFFF]] = logs
     table, fold, total, lowest = table.ravel(), _fold(ids), np.zeros(len(ids)), np.zeros(len(ids))
     for low, rows, sequences in _pieces(data, offsets):
         lengths = np.diff(rows)
@@ -174,8 +177,8 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         cut = F.when(F.col("seen") == 0, 0.0).when(F.col("seen") == 1, F.col("d1")).when(F.col("seen") == 2, F.col("d2")).otherwise(F.col("d3"))
         level = (level.join(F.broadcast(cuts), "fold")  # two rows
                  .select("fold", "sequence", "seen", cut.alias("cut"), F.shiftright("sequence", 8).alias("context")))
-        context = level.where("seen > 0").groupBy("fold", "context").agg(F.sum("seen").alias("total"), F.sum("cut").alias("held"))
-        level = level.join(context, ["fold", "context"], "left")
+        after = Window.partitionBy("fold", "context")  # 256 rows at most
+        level = level.withColumn("total", F.nullif(F.sum("seen").over(after), F.lit(0))).withColumn("held", F.sum("cut").over(after))
         if lower is None:
             rest = F.lit(1 / 256)
         else:
@@ -213,10 +216,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
     # One plan up to the scores, so that both readers of the texts, and both readers of what
     # the blocks ask for, share one shuffle each.
     asked = texts.cogroup(trusted.select("id", block).groupBy("block")).applyInArrow(
-        _ask(parts), "part long, block long, keys array<long>, counts array<long>").groupBy("part")
+        _ask(parts), "part long, block long, sequences array<int>, counts array<int>").groupBy("part")
     counts = asked.applyInArrow(_add_up, "fold long, sequence long, seen long")
-    model = kneser_ney(counts).withColumn("part", F.col("sequence") * SPREAD % parts)
-    answers = asked.cogroup(model.groupBy("part")).applyInArrow(_answer, "block long, keys array<long>, logs array<float>")
+    model = kneser_ney(counts).withColumn("part", F.col("sequence") * SPREAD % parts * 2 + F.col("fold"))
+    answers = asked.cogroup(model.groupBy("part")).applyInArrow(
+        _answer, "block long, fold long, sequences array<int>, logs array<float>")
     scores = texts.cogroup(answers.groupBy("block")).applyInArrow(
         _score, "id long, language string, n_bytes long, perplexity double, worst double").checkpoint()
 
