@@ -44,8 +44,8 @@ def trades_within(trades: DataFrame, ranges: DataFrame) -> DataFrame:
     return range_semi_join(trades.where(F.col("ts_ms").between(low, high)), ranges, ["symbol"], "ts_ms", "from_ms", "until_ms")
 
 
-def cvd_of_days(trades: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One-minute CVD bars of the ``chosen`` trades, counted from the first of all ``trades``.
+def minute_bars_of_days(trades: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One-minute price and CVD bars (``cvd_*``) of the ``chosen`` trades, with CVD counted from the first of all ``trades``.
 
     ``chosen`` holds days from their beginning. Trades of other days are only added up."""
     day = bucket_start("minute_ts", DAY_MS)
@@ -53,6 +53,6 @@ def cvd_of_days(trades: DataFrame, chosen: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     base = daily.select("symbol", "day", F.coalesce(F.sum("net").over(earlier), F.lit(0.0)).alias("base"))
     before = Window.partitionBy("symbol", "day").orderBy("minute_ts").rowsBetween(Window.unboundedPreceding, -1)
-    local = bars.cvd_local_minutes(chosen).withColumn("day", day).join(base, ["symbol", "day"])
+    local = bars.minute_locals(chosen).withColumn("day", day).join(base, ["symbol", "day"])
     placed = local.withColumn("offset", F.col("base") + F.coalesce(F.sum("l_close").over(before), F.lit(0.0)))
-    return bars.absolute_cvd(placed).select("symbol", "minute_ts", *[F.col(f"cvd_{k}").alias(k) for k in bars.CVD_AGGS])
+    return bars.absolute_cvd(placed).select("symbol", "minute_ts", *bars.PRICE_AGGS, *[f"cvd_{k}" for k in bars.CVD_AGGS])
