@@ -227,11 +227,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Null texts read as empty and stay so. Rows without an id keep their text and count for
     no other row. Rows that repeat an id are one document: none removes text of another.
-    Columns of ``docs`` named ``kept`` or ``removed`` are replaced.
+    Columns of ``docs`` named ``kept`` or ``removed``, in any case, are replaced.
     """
     if not TRIGGER + 1 < length <= TRIGGER + 62:
         raise ValueError(f"length must be from {TRIGGER + 2} to {TRIGGER + 62} bytes")
-    columns = [c for c in docs.columns if c not in ("kept", "removed")]
+    columns = [c for c in docs.columns if c.lower() not in ("kept", "removed")]
     docs = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in columns)).alias("rest"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
