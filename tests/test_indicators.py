@@ -195,3 +195,43 @@ def test_windows_of_any_length_and_large_prices(spark):
     alone = I.rolling_zscore(bars.where("run_id = 2"), "run_id", 7).collect()
     assert [r.sd for r in sorted(alone, key=lambda r: r.open_time)][:6] == [None] * 6
     assert all(r.sd == pytest.approx(want[2, r.open_time][1], rel=1e-9, abs=1e-9) for r in alone if r.open_time > 5)
+
+
+def _correlation(pairs):
+    """Pearson's correlation, None if there is none."""
+    try:
+        return statistics.correlation(*zip(*pairs))
+    except (statistics.StatisticsError, TypeError):
+        return None
+
+
+def test_trend_statistics_against_plain_formulas(spark, sf001):
+    trends = {}
+    for r in J.exhaustion_trends(spark, sf001).orderBy("symbol", "trend_no").collect():
+        trends.setdefault(r.symbol, []).append(r)
+    assert max(map(len, trends.values())) > 2
+    together = {r.symbol: r for r in J.trend_autocorrelation(spark, sf001).collect()}
+    following = {r.symbol: r for r in J.trend_transitions(spark, sf001).collect()}
+    assert set(together) == set(following) == set(trends)
+    for symbol, rows in trends.items():
+        pairs = list(zip(rows, rows[1:]))
+        sizes = _correlation([[math.log(x.abs_move_pct + 1e-12) for x in pair] for pair in pairs])
+        moves = _correlation([[x.move_pct for x in pair] for pair in pairs])
+        assert together[symbol].n_pairs == len(pairs)
+        for got, want in ((together[symbol].corr_log_abs, sizes), (together[symbol].corr_move, moves)):
+            assert got == (want if want is None else pytest.approx(want, abs=1e-6))
+        after = [b.abs_move_pct for a, b in pairs if a.direction != b.direction]
+        assert following[symbol].next_same is None  # directions alternate
+        assert following[symbol].next_flip == (pytest.approx(statistics.mean(after)) if after else None)
+
+
+def test_moves_are_counted_in_order_of_size(spark, sf001):
+    want = {}
+    for r in J.candle_streaks(spark, sf001).where("move <> 0").collect():
+        want.setdefault((r.symbol, "streak"), []).append(r.move)
+    for r in J.exhaustion_trends(spark, sf001).collect():
+        want.setdefault((r.symbol, "trend"), []).append(r.abs_move_pct)
+    got = {}
+    for r in J.move_cumulative_counts(spark, sf001).orderBy("symbol", "source", "n").collect():
+        got.setdefault((r.symbol, r.source), []).append((r.n, r.move))
+    assert got == {key: list(enumerate(sorted(moves), 1)) for key, moves in want.items()} != {}

@@ -74,6 +74,18 @@ def test_moved_trade_leaves_no_copy(spark):
     _check_bars(bars)
 
 
+def test_carry_falls_back_when_the_last_trade_moves(spark):
+    base = spark.createDataFrame([("A", 1, 10.0, 1.0, 5, False), ("A", 2, 11.0, 2.0, DAY, True), ("A", 3, 12.0, 4.0, 3 * DAY, False),
+                                  ("B", 2, 1.0, 1.0, 7, False)], TRADES)
+    work = new_work_dir(spark, "t")
+    bars = S.BarTable(S.TradeStore(base, f"{work}/trades"), f"{work}/bars").create()
+    earlier = spark.createDataFrame([("A", 3, 12.0, 8.0, 6, False), ("C", 1, 5.0, 1.0, DAY, True)], TRADES).select("*", *S.precedence(1))
+    bars.load(earlier, 1)
+    assert _rows(bars.carry(), ["symbol", "last_cvd", "last_ts_ms"]) == [("A", 7.0, DAY), ("B", 1.0, 7), ("C", -1.0, DAY)]
+    recent = bars.read_since(spark.createDataFrame([("A", DAY), ("C", 0)], "symbol string, start_ts long"))
+    assert _rows(recent, recent.columns) == _rows(bars.read().where(f"minute_ts >= {DAY}"), recent.columns) != []
+
+
 def _zip(*members: bytes) -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -282,3 +294,26 @@ def test_kline_merge_newest_wins(spark, sf001):
     m = {(r.symbol, r.open_time): r for r in merged.collect()}
     for r in last.collect():
         assert m[(r.symbol, r.open_time)].close == r.close
+
+
+def test_statistics_of_loads_count_every_row(spark, sf0001):
+    loads = {}
+    for r in J.read_trade_archives(spark, sf0001).collect():
+        loads.setdefault((r.archive, r.symbol), []).append(r.ts_ms)
+    for r in J.read_trade_pages(spark, sf0001).collect():
+        loads.setdefault((str(r.page_id), r.symbol), []).append(r.ts_ms)
+    want = sorted((*key, len(times), min(times), max(times)) for key, times in loads.items())
+    assert _rows(J.ingest_stats(spark, sf0001), ["load", "symbol", "n_trades", "min_ts_ms", "max_ts_ms"]) == want != []
+
+
+def test_missing_ranges_end_before_the_first_live_trade(spark, sf0001):
+    live, stored = {}, {}
+    for r in J.read_trade_stream(spark, sf0001).collect():
+        live[r.symbol] = min(r.ts_ms, live.get(r.symbol, r.ts_ms))
+    for r in read_trades(spark, sf0001).collect():
+        stored[r.symbol] = max(r.ts_ms, stored.get(r.symbol, r.ts_ms))
+    for start in (0, max(live.values()) - 1, max(live.values())):
+        spans = ((symbol, max(start, stored.get(symbol, -1) + 1), first - 1) for symbol, first in live.items())
+        want = sorted(span for span in spans if span[1] <= span[2])
+        assert _rows(J.missing_ranges(spark, sf0001, start), ["symbol", "from_ms", "to_ms"]) == want
+        assert bool(want) == (start < max(live.values()))

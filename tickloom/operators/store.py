@@ -27,6 +27,7 @@ LANDED_SCHEMA = f"{_TRADE}, n_copies bigint, load int"
 CHANGE_SCHEMA = f"{_TRADE}, before struct<price: double, qty: double, ts_ms: bigint, is_buyer_maker: boolean>, load int"
 BAR_VALUES = [*B.PRICE_AGGS, *(f"l_{k}" for k in B.CVD_AGGS)]
 BAR_SCHEMA = f"symbol string, minute_ts bigint, {', '.join(f'{c} double' for c in BAR_VALUES)}, last_ts_ms bigint, load int"
+CHART_VALUES = [*B.PRICE_AGGS, *(f"cvd_{k}" for k in B.CVD_AGGS)]
 CARRY_SCHEMA = "symbol string, last_cvd double, last_ts_ms bigint, load int"
 
 
@@ -148,18 +149,36 @@ class BarTable:
     def create(self) -> BarTable:
         """Build the bars of the store's base as load 0."""
         self.bars.write(B.minute_locals(self.store.base), 0, "symbol", "minute_ts")
-        self._write_carry(0)
+        carry = self.bars.read(0).groupBy("symbol").agg(F.sum("l_close").alias("last_cvd"), F.max("last_ts_ms").alias("last_ts_ms"))
+        self.carries.write(carry, 0, "symbol")
         return self
 
-    def _write_carry(self, load: int) -> None:
-        touched = self.bars.read(load).select("symbol").distinct()
-        carry = self._newest().join(touched, "symbol", "left_semi").groupBy("symbol").agg(
-            F.sum("l_close").alias("last_cvd"), F.max("last_ts_ms").alias("last_ts_ms"))
-        self.carries.write(carry, load, "symbol")
+    def _update_carry(self, load: int, first: int, last: int) -> None:
+        """Add what a load changed, between two minutes, to the carry before it.
 
-    def _newest(self) -> DataFrame:
+        The last trade time can only fall if the load moved that very trade; then, and only
+        then, the other bars of its symbol are searched for the latest one left.
+        """
+        was = self._newest(first, last, load).select("symbol", "minute_ts", F.col("l_close").alias("was"))
+        held = self.carry(load).withColumnRenamed("last_ts_ms", "held_ts")
+        delta = F.coalesce("l_close", F.lit(0.0)) - F.coalesce("was", F.lit(0.0))
+        carry = (self.bars.read(load).join(was, ["symbol", "minute_ts"], "left").join(held, "symbol", "left")
+                 .groupBy("symbol", "held_ts").agg(
+                     (F.coalesce(F.first("last_cvd"), F.lit(0.0)) + F.sum(delta)).alias("last_cvd"), F.max("last_ts_ms").alias("new_ts"),
+                     F.max(F.col("minute_ts") == bucket_start("held_ts", MINUTE_MS)).alias("rebuilt")))
+        moved = carry.where(F.col("rebuilt") & (F.coalesce("new_ts", F.lit(-1 << 63)) < F.col("held_ts"))).select("symbol")
+        latest = F.greatest("new_ts", "held_ts")
+        if not moved.isEmpty():
+            left = self._newest().join(moved, "symbol", "left_semi").groupBy("symbol").agg(F.max("last_ts_ms").alias("left_ts"))
+            carry, latest = carry.join(left, "symbol", "left"), F.coalesce("left_ts", latest)
+        self.carries.write(carry.select("symbol", "last_cvd", latest.alias("last_ts_ms")), load, "symbol")
+
+    def _newest(self, first: int | None = None, last: int | None = None, before_load: int | None = None) -> DataFrame:
+        bars = self.bars.read().where(B.between_inclusive(F.col("minute_ts"), first, last))
+        if before_load is not None:
+            bars = bars.where(F.col("load") < before_load)
         values = [*BAR_VALUES, "last_ts_ms"]
-        newest = self.bars.read().groupBy("symbol", "minute_ts").agg(F.max_by(F.struct(*values), "load").alias("v"))
+        newest = bars.groupBy("symbol", "minute_ts").agg(F.max_by(F.struct(*values), "load").alias("v"))
         return newest.select("symbol", "minute_ts", "v.*").where("last_ts_ms is not null")
 
     def load(self, incoming: DataFrame, load: int) -> int:
@@ -178,22 +197,31 @@ class BarTable:
                   .withColumn("minute_ts", bucket_start("ts_ms", MINUTE_MS))
                   .join(minutes, ["symbol", "minute_ts"], "left_semi"))
         self.bars.write(minutes.join(B.minute_locals(trades), ["symbol", "minute_ts"], "left"), load, "symbol", "minute_ts")
-        self._write_carry(load)
+        self._update_carry(load, first, last)
         return count
 
     def first_touched(self, load: int) -> DataFrame:
         """The first minute that a load touched, per symbol."""
         return self.bars.read(load).groupBy("symbol").agg(F.min("minute_ts").alias("first_ts"))
 
-    def read(self, symbols: DataFrame | None = None) -> DataFrame:
-        """Price bars with absolute CVD (``cvd_*``), of all or the given symbols."""
-        bars = self._newest()
-        if symbols is not None:
-            bars = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-        return B.with_absolute_cvd(bars).select(
-            "symbol", "minute_ts", *B.PRICE_AGGS, *(f"cvd_{k}" for k in B.CVD_AGGS))
-
-    def carry(self) -> DataFrame:
-        """Each symbol's total delta and last trade time, as of the last load."""
-        return self.carries.read().groupBy("symbol").agg(
+    def read(self) -> DataFrame:
+        """Price bars with absolute CVD (``cvd_*``)."""
+        return B.with_absolute_cvd(self._newest()).select("symbol", "minute_ts", *CHART_VALUES)
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The bars of the symbols in ``starts`` from their ``start_ts`` on. Their CVD is counted
+        back from the carry, so earlier bars are not read."""
+        first = starts.agg(F.min("start_ts")).first()[0]
+        from_here = Window.partitionBy("symbol").orderBy("minute_ts").rowsBetween(0, Window.unboundedFollowing)
+        bars = (self._newest(first).join(starts.select("symbol", "start_ts"), "symbol").where(F.col("minute_ts") >= F.col("start_ts"))
+                .join(self.carry().select("symbol", "last_cvd"), "symbol")
+                .withColumn("offset", F.col("last_cvd") - F.sum("l_close").over(from_here)))
+        return B.absolute_cvd(bars).select("symbol", "minute_ts", *CHART_VALUES)
+
+    def carry(self, before_load: int | None = None) -> DataFrame:
+        """Each symbol's total delta and last trade time, as of the last load or the one before ``before_load``."""
+        carries = self.carries.read()
+        if before_load is not None:
+            carries = carries.where(F.col("load") < before_load)
+        return carries.groupBy("symbol").agg(
             F.max_by(F.struct("last_cvd", "last_ts_ms"), "load").alias("c")).select("symbol", "c.*")
