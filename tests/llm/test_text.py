@@ -15,7 +15,7 @@ from tickloom.llm.bpe import bpe_decode, bpe_encode
 from tickloom.llm.license_texts import TEXTS
 from tickloom.llm.licenses import find_licenses
 from tickloom.llm.perplexity import WINDOW, judge_quality, kneser_ney, least_likely_windows
-from tickloom.llm.text_rules import judge_text
+from tickloom.llm.text_rules import judge_measured, judge_text, learn_bands, measure_text
 
 from tests.llm.conftest import prose
 
@@ -173,3 +173,22 @@ def test_licences_wrapped_and_inside_paragraphs(spark):
     rows = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = find_licenses(rows).collect()
     assert [{(r.license, r.line) for r in got if r.id == k} for k in range(len(cases))] == [found for _, found in cases]
+
+
+def test_bands_learned_from_good_texts_reject_poor_ones(spark):
+    rnd = random.Random(4)
+
+    def text(words, n):
+        return " ".join(rnd.choice(words) for _ in range(n))
+
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rnd.choices(letters, k=rnd.randint(2, 9))) for _ in range(2000)]
+    poor = ["".join(rnd.choices("ab", k=rnd.randint(4, 9))) for _ in range(2000)]  # made-up junk of two letters
+    known = spark.createDataFrame([(i, text(words, rnd.randint(180, 300))) for i in range(120)] + [(900, None), (901, "")], "doc_id long, text string")
+    bands = learn_bands(measure_text(known)).collect()
+    assert bands and all(b.spread > 0 for b in bands)
+    new = [text(words, 250) for _ in range(40)] + [text(poor, 250) for _ in range(10)] + [text(words, 4000), None, ""]
+    docs = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    got = {r.id: r.kept for r in judge_measured(measure_text(docs), learn_bands(measure_text(known))).collect()}
+    assert [got[i] for i in range(len(new))] == [True] * 40 + [False] * 10 + [True, False, False]  # no band for 4000 words
+    assert learn_bands(measure_text(known.limit(0))).isEmpty()
