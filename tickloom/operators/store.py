@@ -204,9 +204,12 @@ class BarTable:
         """The first minute that a load touched, per symbol."""
         return self.bars.read(load).groupBy("symbol").agg(F.min("minute_ts").alias("first_ts"))
 
-    def read(self) -> DataFrame:
-        """Price bars with absolute CVD (``cvd_*``)."""
-        return B.with_absolute_cvd(self._newest()).select("symbol", "minute_ts", *CHART_VALUES)
+    def read(self, symbols: DataFrame | None = None) -> DataFrame:
+        """Price bars with absolute CVD (``cvd_*``), of all or the given symbols."""
+        bars = self._newest()
+        if symbols is not None:
+            bars = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        return B.with_absolute_cvd(bars).select("symbol", "minute_ts", *CHART_VALUES)
 
     def read_since(self, starts: DataFrame) -> DataFrame:
         """The bars of the symbols in ``starts`` from their ``start_ts`` on. Their CVD is counted
