@@ -317,3 +317,16 @@ def test_missing_ranges_end_before_the_first_live_trade(spark, sf0001):
         want = sorted(span for span in spans if span[1] <= span[2])
         assert _rows(J.missing_ranges(spark, sf0001, start), ["symbol", "from_ms", "to_ms"]) == want
         assert bool(want) == (start < max(live.values()))
+
+
+def test_loads_are_compared_with_trades_in_their_blocks_of_ids_only(spark):
+    block = 1 << S.BLOCK_BITS
+    row = "'A' symbol", "id trade_id", "1D price", "1D qty", "id ts_ms", "true is_buyer_maker"
+    store = S.TradeStore(spark.range(3 * block).selectExpr(*row), os.path.join(new_work_dir(spark, "t"), "trades"))
+    late = spark.range(block - 1, block).union(spark.range(7 * block, 7 * block + 1)).selectExpr(*row).withColumn("price", F.lit(2.0))
+    assert store.upsert(late.select("*", *S.precedence(1)), 1) == 2
+    assert _rows(store.blocks.read(1), ["symbol", "id_block"]) == [("A", 0), ("A", 7)]
+    assert store._held(2, near_load=1).count() == block + 1
+    want = [(k, 2.0 if k == block - 1 else 1.0) for k in range(3 * block)] + [(7 * block, 2.0)]
+    assert _rows(store.read(), ["trade_id", "price"]) == want
+    assert _rows(store.changed(1).where("before is not null"), ["trade_id"]) == [(block - 1,)]
