@@ -111,3 +111,16 @@ def test_candles_take_the_first_copy_whatever_file_holds_it(spark, sf0001, monke
     cols = ["symbol", "minute_ts", "open", "high", "low", "close"]
     assert _rows(live.latest_bars(spark, f"{work}/bars"), cols) == _rows(want, cols)
     assert _rows(want, cols) == _rows(B.candles(_first_copies(spark, sf0001)), cols) != []
+
+
+def test_all_cores_read_a_batch_of_messages(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(live, "FEW_ROWS", 10)
+    messages = read_table(spark, sf0001, "market_messages")
+    files = live.stage_messages(messages, f"{new_work_dir(spark, 'files')}/landed", 2)
+    assert files == spark.sparkContext.defaultParallelism
+
+
+def test_messages_are_parsed_once_whatever_is_asked_of_them(spark, sf0001):
+    trades = L.message_trades(read_table(spark, sf0001, "market_messages")).where("trade_id is not null and ts_ms is not null")
+    plan = trades._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 2  # the message, and the data wrapped in it
