@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import bars as B
 from tickloom.operators import store as S
+from tickloom.operators.ranges import merged_ranges
 from tickloom.plans import loading_jobs as J
 from tickloom.session import new_work_dir
 from tickloom.sources import landed as L
@@ -330,3 +331,48 @@ def test_loads_are_compared_with_trades_in_their_blocks_of_ids_only(spark):
     want = [(k, 2.0 if k == block - 1 else 1.0) for k in range(3 * block)] + [(7 * block, 2.0)]
     assert _rows(store.read(), ["trade_id", "price"]) == want
     assert _rows(store.changed(1).where("before is not null"), ["trade_id"]) == [(block - 1,)]
+
+
+def test_sets_of_numbers_hold_just_what_was_put_in(spark):
+    numbers = spark.createDataFrame([("A", n) for n in (-4097, -1, 0, 63, 64, 4095, 4096, 1 << 40)] + [("B", 5)], "symbol string, n long")
+    held = S.number_set(numbers, "n", F.col("n") != 64)
+    asked = spark.range(-9000, 9000).selectExpr("'A' symbol", "id n").union(numbers)
+    want = {("A", n) for n in (-4097, -1, 0, 63, 4095, 4096, 1 << 40)} | {("B", 5)}
+    assert set(_rows(S.in_set(asked, held, "n"), ["symbol", "n"])) == want
+    assert set(_rows(S.in_set(asked, held, "n", "left_anti"), ["symbol", "n"])) == {("A", n) for n in range(-9000, 9000)} - want
+
+
+def test_stored_trades_stay_where_they_are_when_a_large_load_is_read(spark):
+    row = "'A' symbol", "id trade_id", "1D price", "1D qty", "id ts_ms", "true is_buyer_maker"
+    store = S.TradeStore(spark.range(40_000).selectExpr(*row), os.path.join(new_work_dir(spark, "t"), "trades"))
+    store.upsert(spark.range(10_000, 30_000).selectExpr(*row).withColumn("price", F.rand(1)).select("*", *S.precedence(1)), 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # less than the load, as if both were larger
+    try:
+        trades = store.read()
+        assert "SortMergeJoin" not in trades._jdf.queryExecution().sparkPlan().toString()
+        assert trades.count() == 40_000 and trades.where("price < 1").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_reads_between_times_follow_trades_that_moved(spark):
+    row = "symbol string, trade_id long, price double, qty double, ts_ms long, is_buyer_maker boolean"
+    store = S.TradeStore(spark.createDataFrame([("A", n, 1.0, 1.0, 100 * n, True) for n in range(5)], row), os.path.join(new_work_dir(spark, "t"), "trades"))
+    for load, moved in enumerate([[(1, 900), (3, 120)], [(1, 950), (3, 910)], [(1, 130)]], 1):
+        store.upsert(spark.createDataFrame([("A", n, 2.0, 1.0, ts, True) for n, ts in moved], row).select("*", *S.precedence(load)), load)
+    for start, end in ((100, 199), (200, 399), (900, 999), (None, 150)):
+        want = [r for r in _rows(store.read(), ["trade_id", "ts_ms"]) if (start or 0) <= r[1] <= end]
+        assert _rows(store.read(start, end), ["trade_id", "ts_ms"]) == want
+    assert _rows(store.read(), ["trade_id", "ts_ms"]) == [(0, 0), (1, 130), (2, 200), (3, 910), (4, 400)]
+
+
+def test_lines_of_archives_stay_where_they_are(spark, sf001):
+    incoming = J.archive_incoming(read_table(spark, sf001, "trade_archive"))
+    assert "SortMergeJoin" not in incoming._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_overlapping_ranges_become_one(spark):
+    ranges = [("A", 5, 9), ("A", 1, 3), ("A", 8, 20), ("A", 5, 6), ("A", 5, 9), ("A", 21, 22), ("A", 40, 30), ("B", 2, 2), ("A", 60, 60), ("A", 60, 70)]
+    got = merged_ranges(spark.createDataFrame(ranges, "symbol string, lo long, hi long"), ["symbol"], "lo", "hi")
+    assert _rows(got, ["symbol", "lo", "hi"]) == [("A", 1, 3), ("A", 5, 20), ("A", 21, 22), ("A", 60, 70), ("B", 2, 2)]
