@@ -376,3 +376,24 @@ def test_overlapping_ranges_become_one(spark):
     ranges = [("A", 5, 9), ("A", 1, 3), ("A", 8, 20), ("A", 5, 6), ("A", 5, 9), ("A", 21, 22), ("A", 40, 30), ("B", 2, 2), ("A", 60, 60), ("A", 60, 70)]
     got = merged_ranges(spark.createDataFrame(ranges, "symbol string, lo long, hi long"), ["symbol"], "lo", "hi")
     assert _rows(got, ["symbol", "lo", "hi"]) == [("A", 1, 3), ("A", 5, 20), ("A", 21, 22), ("A", 60, 70), ("B", 2, 2)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trades_are_sorted_once_and_after_the_shuffle(spark, sf0001):
+    trades = read_trades(spark, sf0001)
+    plan = _plan(B.minute_locals(trades))
+    assert "SortAggregate" not in plan and plan.count("Sort [") == plan.count("Exchange") == 1
+    store = S.TradeStore(trades, os.path.join(new_work_dir(spark, "t"), "trades"))
+    bars = S.BarTable(store, os.path.join(new_work_dir(spark, "t"), "bars")).create()
+    assert _plan(bars.read()).count("Exchange") == 1
+
+
+def test_minutes_open_and_close_with_their_first_and_last_trade(spark):
+    row = "symbol string, trade_id long, price double, qty double, ts_ms long, is_buyer_maker boolean"
+    trades = [("A", 3, 5.0, 4.0, 10, False), ("A", 1, 7.0, 1.0, 10, True), ("A", 2, 9.0, 2.0, 59_999, True), ("A", 4, 6.0, 3.0, 60_000, False)]
+    cols = ["minute_ts", "open", "high", "low", "close", "volume", "l_open", "l_high", "l_low", "l_close", "last_ts_ms"]
+    assert _rows(B.minute_locals(spark.createDataFrame(trades, row)), cols) == [
+        (0, 7.0, 9.0, 5.0, 9.0, 7.0, -1.0, 3.0, -1.0, 1.0, 59_999), (60_000, 6.0, 6.0, 6.0, 6.0, 3.0, 3.0, 3.0, 3.0, 3.0, 60_000)]
