@@ -397,3 +397,9 @@ def test_minutes_open_and_close_with_their_first_and_last_trade(spark):
     cols = ["minute_ts", "open", "high", "low", "close", "volume", "l_open", "l_high", "l_low", "l_close", "last_ts_ms"]
     assert _rows(B.minute_locals(spark.createDataFrame(trades, row)), cols) == [
         (0, 7.0, 9.0, 5.0, 9.0, 7.0, -1.0, 3.0, -1.0, 1.0, 59_999), (60_000, 6.0, 6.0, 6.0, 6.0, 3.0, 3.0, 3.0, 3.0, 3.0, 60_000)]
+
+
+def test_live_messages_are_parsed_once_for_missing_ranges(spark, sf0001):
+    live = L.message_trades(read_table(spark, sf0001, "market_messages"))
+    plan = _plan(J.gap_ranges(read_trades(spark, sf0001), live, 0))
+    assert plan.count("from_json(") == 2  # the message, and the data wrapped in it
